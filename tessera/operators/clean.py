@@ -136,21 +136,14 @@ def column_kept(n_present: int, n_rows: int, mode: str, k: int | None) -> bool:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """(column_name, n_missing, share) for every column; NaN counts as missing,
-    empty text does not."""
-    cols = df.columns
-    wide = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(is_missing(df, c)).alias(c) for c in cols],
-    )
-    return wide.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_missing")) for c in cols])
-        ).alias("p"),
-        F.col("__rows"),
-    ).select(
-        "p.column_name",
-        F.col("p.n_missing").cast("long").alias("n_missing"),
-        F.try_divide(F.col("p.n_missing").cast("double"), F.col("__rows")).alias("share"),
+    empty text does not. Cells are stacked as (column, missing) flags and counted
+    per column name."""
+    flags = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), is_missing(df, c).alias("missing")) for c in df.columns
+    ])).alias("s")).select("s.*")
+    return flags.groupBy("column_name").agg(
+        F.count_if(F.col("missing")).cast("long").alias("n_missing"),
+        F.avg(F.col("missing").cast("double")).alias("share"),
     )
 
 
