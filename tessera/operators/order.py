@@ -78,3 +78,28 @@ def slice_by_position(df: DataFrame, order: Sequence[Column | str], start: int,
         first = df.orderBy(*_as_cols(order)).limit(stop)
         return first.withColumn(name, F.row_number().over(w) - 1).where(F.col(name) >= start)
     return row_index(df, order, name).where((F.col(name) >= start) & (F.col(name) < stop))
+
+
+def running_offset(df: DataFrame, group: Sequence[str], order: str, weight: Column | str,
+                   name: str = "offset", block_size: int = 4096) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over the rows of the same group with a smaller
+    ``order`` (a non-negative integer, unique within the group).
+
+    Rows are cut into blocks of ``block_size`` consecutive order values. Block
+    totals are prefix-summed with a window over one row per block, and rows are
+    prefix-summed within their block, so no window partition holds more than one
+    block of rows or one group's block totals.
+    """
+    from tessera.operators.combine import join_group_table
+
+    w = F.col(weight) if isinstance(weight, str) else weight
+    d = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block_size)).cast("long")).withColumn("__w", w)
+    d = d.repartition(*[F.col(g) for g in group], F.col("__blk"))
+    totals = d.groupBy(*group, "__blk").agg(F.sum("__w").alias("__bw"))
+    before_block = Window.partitionBy(*group).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__boff", F.coalesce(F.sum("__bw").over(before_block), F.lit(0))).drop("__bw")
+    before_row = Window.partitionBy(*group, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("__roff", F.coalesce(F.sum("__w").over(before_row), F.lit(0)))
+    out = join_group_table(d, offsets, list(group) + ["__blk"], "left")
+    return out.withColumn(name, (F.col("__boff") + F.col("__roff")).cast("long")).drop(
+        "__blk", "__w", "__boff", "__roff")
