@@ -49,3 +49,10 @@ def output_path(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for a job's written table, keyed by the input it was built from."""
     key = hashlib.md5(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tessera/{job}/{key}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
