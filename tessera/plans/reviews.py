@@ -196,3 +196,15 @@ def book_words_absent_from_reviews(spark: SparkSession, root: str) -> DataFrame:
     occ = book_tokens(spark, root).where(has_letter(F.col("token"))).select(
         "book_id", "pos", F.lower("token").alias("word"))
     return occ.join(seen, "word", "left_anti").select("book_id", "pos", "word")
+
+
+def shuffled_sample(spark: SparkSession, root: str, n: int = 1000, seed: int = 3) -> DataFrame:
+    """min(n, rows) distinct reviews in a seeded random order: the n smallest
+    seeded key hashes, taken as a per-task top-n and merged."""
+    from tessera.functions.keys import key_uniform
+
+    df = reviews(spark, root).select("review_id", "category").withColumn("u", key_uniform("review_id", seed))
+    order = [F.col("u"), F.col("review_id")]
+    picked = df.orderBy(*order).limit(n)
+    return picked.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+                         "review_id", "category")
