@@ -10,3 +10,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run inside Python workers (network
+# training, per-partition statistics) are shipped by value, so executors do not
+# need the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
