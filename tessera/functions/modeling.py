@@ -36,6 +36,10 @@ class Standardizer:
         return spark.createDataFrame(rows, "column_name string, mean double, deviation double")
 
 
+# Most levels a categorical input may have; each becomes one indicator column.
+LEVEL_LIMIT = 10_000
+
+
 @dataclass
 class LinearPipeline:
     """Mean fill and standardisation for numeric inputs, mode fill and one
@@ -59,10 +63,12 @@ class LinearPipeline:
         self.means = {c: st[f"m_{c}"] for c in self.numeric}
         self.deviations = {c: (st[f"s_{c}"] if st[f"s_{c}"] else 1.0) for c in self.numeric}
         for c in self.categorical:
-            counts = train.where(F.col(c).isNotNull()).groupBy(c).count()
-            self.levels[c] = sorted(r[c] for r in counts.select(c).collect())
-            top = counts.orderBy(F.col("count").desc(), F.col(c).asc()).first()
-            self.modes[c] = None if top is None else top[c]
+            counts = train.where(F.col(c).isNotNull()).groupBy(c).count().limit(LEVEL_LIMIT + 1).collect()
+            if len(counts) > LEVEL_LIMIT:
+                raise ValueError(f"{c} has more than {LEVEL_LIMIT} levels")
+            self.levels[c] = sorted(r[c] for r in counts)
+            top = sorted(counts, key=lambda r: (-r["count"], r[c]))
+            self.modes[c] = top[0][c] if top else None
         return self
 
     def features(self) -> list[Column]:

@@ -31,16 +31,21 @@ def is_missing(df: DataFrame, name: str) -> Column:
 
 def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Mean of the non-null values of each column, in one aggregation (one row back)."""
-    row = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    row = df.selectExpr(*[f"avg(`{c}`) AS `{c}`" for c in cols]).first()
     return {c: row[c] for c in cols}
 
 
+def sql_double(v: float) -> str:
+    """A double literal for SQL text that round-trips exactly."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
 def fill_means(df: DataFrame, cols: Sequence[str], means: dict[str, float | None] | None = None) -> DataFrame:
     """Replace nulls in ``cols`` with each column's mean (computed when not given)."""
     means = column_means(df, cols) if means is None else means
     return df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(means[c]).cast(df.schema[c].dataType)) for c in cols
-         if means.get(c) is not None}
+        {c: F.expr(f"coalesce(`{c}`, CAST({sql_double(means[c])} AS {df.schema[c].dataType.simpleString()}))")
+         for c in cols if means.get(c) is not None}
     )
 
 
@@ -138,9 +143,13 @@ def null_profile(df: DataFrame) -> DataFrame:
     """(column_name, n_missing, share) for every column; NaN counts as missing,
     empty text does not. Cells are stacked as (column, missing) flags and counted
     per column name."""
-    flags = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), is_missing(df, c).alias("missing")) for c in df.columns
-    ])).alias("s")).select("s.*")
+    def missing_sql(c: str) -> str:
+        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+            return f"(`{c}` IS NULL OR isnan(`{c}`))"
+        return f"(`{c}` IS NULL)"
+
+    pairs = ", ".join(f"'{c}', {missing_sql(c)}" for c in df.columns)
+    flags = df.selectExpr(f"stack({len(df.columns)}, {pairs}) AS (column_name, missing)")
     return flags.groupBy("column_name").agg(
         F.count_if(F.col("missing")).cast("long").alias("n_missing"),
         F.avg(F.col("missing").cast("double")).alias("share"),

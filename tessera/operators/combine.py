@@ -7,25 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest per-group table that is broadcast to every task without a shuffle.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest per-group table that is shipped to every task instead of shuffled.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def join_group_table(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "left",
                      row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a per-group table (one row per key) back to the rows.
 
-    The group table is counted first; within ``row_limit`` it is broadcast, so a
-    group holding a large share of the rows never concentrates in one reducer.
-    Beyond it, a shuffle join runs and adaptive execution splits skewed partitions.
-    Keys match null-safely, so a null key finds the null group.
+    At most ``row_limit + 1`` group rows are fetched first. When the table fits,
+    those fetched rows are broadcast as a local table, so the aggregate is not
+    recomputed and a group holding a large share of the rows never concentrates in
+    one reducer. Beyond the limit a shuffle join runs, and adaptive execution
+    splits skewed partitions. Keys match null-safely, so a null key finds the null
+    group.
     """
-    n = groups.count()
-    side = F.broadcast(groups) if n <= row_limit else groups
-    renamed = side.select(*[F.col(k).alias(f"__k_{k}") for k in on],
-                          *[F.col(c) for c in groups.columns if c not in on])
+    spark = rows.sparkSession
+    renamed = groups.select(*[F.col(k).alias(f"__k_{k}") for k in on],
+                            *[F.col(c) for c in groups.columns if c not in on])
+    fetched = renamed.limit(row_limit + 1).collect()
+    if len(fetched) <= row_limit:
+        side = F.broadcast(spark.createDataFrame(fetched, renamed.schema))
+    else:
+        side = renamed
     cond = None
     for k in on:
-        c = rows[k].eqNullSafe(renamed[f"__k_{k}"])
+        c = rows[k].eqNullSafe(side[f"__k_{k}"])
         cond = c if cond is None else cond & c
-    return rows.join(renamed, cond, how).drop(*[f"__k_{k}" for k in on])
+    return rows.join(side, cond, how).drop(*[f"__k_{k}" for k in on])

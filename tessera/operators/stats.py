@@ -28,9 +28,8 @@ def stacked_values(df: DataFrame, cols: Sequence[str], value_type: str = "double
     aggregate buffers per group instead of one very wide aggregation row, which
     keeps the generated code small and the partial aggregation cheap.
     """
-    out = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast(value_type).alias("value")) for c in cols
-    ])).alias("s")).select("s.column_name", "s.value")
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS {value_type})" for c in cols)
+    out = df.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)")
     return out if keep_nulls else out.where(F.col("value").isNotNull())
 
 

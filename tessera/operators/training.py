@@ -64,15 +64,21 @@ def _mini_batches(frames, batch_size: int):
         yield pending
 
 
-def _average(results: DataFrame, column: str, size: int) -> np.ndarray:
-    """Row-weighted mean of an array column across shards, summed by Spark."""
-    total = results.agg(F.sum("n")).first()[0]
-    cells = results.select("n", F.posexplode(column).alias("i", "v")).groupBy("i").agg(
-        F.sum(F.col("v") * F.col("n")).alias("s")).collect()
-    out = np.zeros(size)
-    for r in cells:
-        out[r["i"]] = r["s"] / total
-    return out
+def _epoch_average(results: DataFrame, n_params: int, n_state: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Row-weighted means of the shards' parameters and optimizer state, plus the
+    mean batch loss, summed by Spark in one job (cells -1 and -2 carry the loss and
+    batch totals, -3 the row total)."""
+    both = F.concat(F.col("params"), F.col("state"))
+    weighted = results.select(F.posexplode(both).alias("i", "v"), "n").select(
+        "i", (F.col("v") * F.col("n")).alias("v"))
+    totals = results.select(F.explode(F.array(
+        F.struct(F.lit(-1).alias("i"), F.col("loss_sum").alias("v")),
+        F.struct(F.lit(-2).alias("i"), F.col("batches").cast("double").alias("v")),
+        F.struct(F.lit(-3).alias("i"), F.col("n").cast("double").alias("v")))).alias("t")).select("t.i", "t.v")
+    cells = {r["i"]: r["s"] for r in weighted.unionByName(totals).groupBy("i").agg(F.sum("v").alias("s")).collect()}
+    n = cells[-3]
+    flat = np.array([cells[i] / n for i in range(n_params + n_state)])
+    return flat[:n_params], flat[n_params:], cells[-1] / max(1.0, cells[-2])
 
 
 def train_data_parallel(shards: DataFrame, to_xy: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]],
@@ -99,11 +105,9 @@ def train_data_parallel(shards: DataFrame, to_xy: Callable[[pd.DataFrame], tuple
                 yield pd.DataFrame({"shard": [shard], "n": [n], "batches": [nb], "loss_sum": [loss_sum],
                                     "params": [p], "state": [s]})
 
-        results = shards.mapInPandas(run_shard, SHARD_SCHEMA).checkpoint(eager=True)
-        params = _average(results, "params", arch.n_params)
-        state = _average(results, "state", opt.state_size(arch.n_params))
-        sums = results.agg(F.sum("loss_sum").alias("l"), F.sum("batches").alias("b")).first()
-        entry = {"epoch": epoch, "loss": sums["l"] / max(1, sums["b"])}
+        results = shards.mapInPandas(run_shard, SHARD_SCHEMA)
+        params, state, loss = _epoch_average(results, arch.n_params, opt.state_size(arch.n_params))
+        entry = {"epoch": epoch, "loss": loss}
         if evaluate is not None:
             entry.update(evaluate(params, epoch))
         history.append(entry)

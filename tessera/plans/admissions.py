@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scores import (
+    ADMISSION_SCORE_SQL,
     ENTRANCE_COLUMNS,
     GRADES,
     MARK_COLUMNS,
-    admission_score,
-    grade,
-    pass_flag,
-    rescale,
-    weighted_average,
+    grade_sql,
+    pass_flag_sql,
+    weighted_average_sql,
 )
 from tessera.operators.clean import column_means, distinct_records, fill_means
 from tessera.session import output_path
@@ -46,11 +45,13 @@ def fill_applicant_gaps(records: DataFrame, means: dict | None = None) -> DataFr
 
 def score_applicants(filled: DataFrame) -> DataFrame:
     """Add tbmK, xlK, us_tbmK for the scored years and the kqxt decision."""
-    derived = {f"tbm{k}": weighted_average(suffix) for k, suffix in SCORED_YEARS}
-    out = filled.withColumns(derived)
-    out = out.withColumns({f"xl{k}": grade(F.col(f"tbm{k}")) for k, _ in SCORED_YEARS})
-    out = out.withColumns({f"us_tbm{k}": rescale(F.col(f"tbm{k}")) for k, _ in SCORED_YEARS})
-    return out.withColumn("kqxt", pass_flag(admission_score(F.col("kt"))))
+    out = filled.withColumns({f"tbm{k}": F.expr(weighted_average_sql(suffix)) for k, suffix in SCORED_YEARS})
+    out = out.withColumns({
+        **{f"xl{k}": F.expr(grade_sql(f"tbm{k}")) for k, _ in SCORED_YEARS},
+        **{f"us_tbm{k}": F.expr(f"tbm{k} / 10.0D * 4.0D") for k, _ in SCORED_YEARS},
+        "kqxt": F.expr(pass_flag_sql(ADMISSION_SCORE_SQL)),
+    })
+    return out
 
 
 def scored_applicants(spark: SparkSession, root: str) -> DataFrame:

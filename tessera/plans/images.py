@@ -3,6 +3,7 @@ crops, axis sums, per-label totals and templates, summaries and matrix products.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +70,11 @@ def label_pixel_totals(spark: SparkSession, root: str) -> DataFrame:
 def label_templates(df: DataFrame) -> dict[int, list[float]]:
     """Mean flattened training image per label (bounded: labels x 784 values)."""
     train = df.where(F.col("split") == "train")
-    n_labels = train.select("label").distinct().count()
-    if n_labels > TEMPLATE_LIMIT:
-        raise ValueError(f"{n_labels} labels exceed the template limit {TEMPLATE_LIMIT}")
     means = _flat_pixels(train).groupBy("label", "pos").agg(F.avg("v").alias("m"))
-    rows = means.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "m"))).alias("c")).collect()
+    per_label = means.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "m"))).alias("c"))
+    rows = per_label.limit(TEMPLATE_LIMIT + 1).collect()
+    if len(rows) > TEMPLATE_LIMIT:
+        raise ValueError(f"more than {TEMPLATE_LIMIT} labels; templates are kept in the plan")
     return {r["label"]: [c["m"] for c in r["c"]] for r in rows}
 
 
@@ -83,8 +84,8 @@ def image_dot_similarity(spark: SparkSession, root: str) -> DataFrame:
     scored where it is read."""
     df = digit_images(spark, root)
     templates = label_templates(df)
-    tmap = F.create_map(*[x for lab, vec in sorted(templates.items())
-                          for x in (F.lit(lab), F.array(*[F.lit(float(v)) for v in vec]))])
+    literal = json.dumps({str(lab): [float(v) for v in vec] for lab, vec in sorted(templates.items())})
+    tmap = F.transform_keys(F.from_json(F.lit(literal), "map<string, array<double>>"), lambda k, v: k.cast("int"))
     test = df.where(F.col("split") == "test").select("image_id", F.flatten("pixels").cast("array<double>")
                                                      .alias("flat"))
     pairs = F.transform(F.map_entries(tmap), lambda e: F.struct(

@@ -13,6 +13,7 @@ review's distinct terms with the per-term weights and a sum.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,21 +66,23 @@ def fit_presence_model(labelled: DataFrame, terms: DataFrame, vocabulary: DataFr
     (label, n_docs, log_prior, log_absent_total); model has (term, label, p,
     log_odds) for every vocabulary term and label.
     """
-    per_label = labelled.groupBy(F.col("category").alias("label")).agg(F.count(F.lit(1)).alias("n_docs"))
-    total = labelled.count()
-    labels = [r["label"] for r in per_label.collect()]
-    docs = F.create_map(*[x for r in per_label.collect() for x in (F.lit(r["label"]), F.lit(r["n_docs"]))])
+    spark = labelled.sparkSession
+    per_label = labelled.groupBy(F.col("category").alias("label")).agg(F.count(F.lit(1)).alias("n_docs")).collect()
+    total = sum(r["n_docs"] for r in per_label)
+    docs = F.create_map(*[x for r in per_label for x in (F.lit(r["label"]), F.lit(r["n_docs"]))])
     counts = terms.join(labelled, "review_id").groupBy("term", F.col("category").alias("label")).agg(
         F.count(F.lit(1)).alias("n_with"))
-    grid = vocabulary.select("term", F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
+    grid = vocabulary.select("term", F.explode(F.array(*[F.lit(r["label"]) for r in per_label])).alias("label"))
     model = grid.join(counts, ["term", "label"], "left").select(
         "term", "label",
         ((F.coalesce(F.col("n_with"), F.lit(0)) + F.lit(smoothing)) /
          (F.element_at(docs, F.col("label")) + F.lit(2 * smoothing))).alias("p"))
     model = model.withColumn("log_odds", F.log("p") - F.log1p(-F.col("p")))
-    absent = model.groupBy("label").agg(F.sum(F.log1p(-F.col("p"))).alias("log_absent_total"))
-    priors = per_label.select("label", "n_docs", F.log(F.col("n_docs") / F.lit(float(total))).alias("log_prior"))
-    priors = priors.join(absent, "label", "left").fillna(0.0, ["log_absent_total"])
+    absent = {r["label"]: r["s"] for r in model.groupBy("label").agg(F.sum(F.log1p(-F.col("p"))).alias("s")).collect()}
+    priors = spark.createDataFrame(
+        [(r["label"], r["n_docs"], math.log(r["n_docs"] / total), float(absent.get(r["label"]) or 0.0))
+         for r in per_label],
+        "label string, n_docs long, log_prior double, log_absent_total double")
     return priors, model
 
 
@@ -95,10 +98,12 @@ def score_presence(terms: DataFrame, priors: DataFrame, model: DataFrame, key: s
     """Bernoulli score per (key, label) from present terms."""
     weights = join_group_table(terms, model.select("term", "label", "log_odds"), ["term"], "inner")
     sums = weights.groupBy(key, "label").agg(F.sum("log_odds").alias("present"))
+    base = {r["label"]: r["log_prior"] + r["log_absent_total"] for r in priors.collect()}
     keys = terms.select(key).distinct()
-    labels = priors.select("label", (F.col("log_prior") + F.col("log_absent_total")).alias("base"))
-    grid = keys.select(key, F.explode(F.array(*[F.lit(r["label"]) for r in labels.collect()])).alias("label"))
-    full = join_group_table(grid, labels, ["label"], "inner").join(sums, [key, "label"], "left")
+    grid = keys.select(key, F.explode(F.array(*[
+        F.struct(F.lit(lab).alias("label"), F.lit(float(b)).alias("base")) for lab, b in sorted(base.items())
+    ])).alias("g")).select(key, "g.label", "g.base")
+    full = grid.join(sums, [key, "label"], "left")
     return full.select(key, "label", (F.col("base") + F.coalesce(F.col("present"), F.lit(0.0))).alias("score"))
 
 
@@ -165,10 +170,11 @@ def sentence_sentiment(spark: SparkSession, root: str,
     known = join_group_table(words, model.select("term", "label", F.log("p").alias("lp")), ["term"], "inner")
     sums = known.groupBy("book_id", "sentence_no", "label").agg(F.sum("lp").alias("s"),
                                                                F.count(F.lit(1)).alias("n_known"))
-    labels = priors.select("label", "log_prior")
-    grid = pieces.select("book_id", "sentence_no", F.explode(F.array(*[F.lit(r["label"]) for r in labels.collect()]))
-                         .alias("label"))
-    full = join_group_table(grid, labels, ["label"], "inner").join(sums, ["book_id", "sentence_no", "label"], "left")
+    prior = {r["label"]: r["log_prior"] for r in priors.collect()}
+    grid = pieces.select("book_id", "sentence_no", F.explode(F.array(*[
+        F.struct(F.lit(lab).alias("label"), F.lit(float(lp)).alias("log_prior")) for lab, lp in sorted(prior.items())
+    ])).alias("g")).select("book_id", "sentence_no", "g.label", "g.log_prior")
+    full = grid.join(sums, ["book_id", "sentence_no", "label"], "left")
     scored = full.select("book_id", "sentence_no", "label", F.coalesce("n_known", F.lit(0)).alias("n_known"),
                          (F.col("log_prior") + F.coalesce(F.col("s"), F.lit(0.0))).alias("score"))
     best = _pick_label(scored, ["book_id", "sentence_no"])
