@@ -129,3 +129,8 @@ def admissions_dh1_metrics(spark: SparkSession, root: str) -> DataFrame:
 ADMISSIONS_PASS_FLAGS_SQL = """WITH d AS (SELECT DISTINCT * FROM applicants)
 SELECT stt, coalesce(t1, (SELECT avg(t1) FROM d)) AS t1, l1, h1,
  CASE WHEN (dh1 + dh2 + dh3) / 3.0 >= 5 THEN 1 WHEN (dh1 + dh2 + dh3) / 3.0 < 5 THEN 0 END AS kqxt FROM d"""
+
+
+def admissions_pass_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the pass-flag classifier on its training and held-out rows."""
+    return split_accuracy(admissions_pass_logistic(spark, root))

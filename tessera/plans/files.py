@@ -88,3 +88,9 @@ FROM s WHERE len(f) = 5 AND regexp_full_match(f[1], '[0-9]*') AND regexp_full_ma
 TABLE_SHAPES_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS n_rows, "
     f"(SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE {t})) AS n_columns FROM {t}" for t in COURSE_TABLES)
+
+
+def color_log_skip_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per colour file: lines skipped (comments, log lines, blanks, malformed rows,
+    everything up to the header) and data rows kept."""
+    return color_log_skipped(spark, root)

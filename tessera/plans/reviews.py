@@ -128,13 +128,6 @@ def review_sentiment_training(spark: SparkSession, root: str) -> DataFrame:
     return train_sentiment(spark, root).select("review_id", "split", "category", "predicted")
 
 
-def review_sentiment_accuracy(predictions: DataFrame) -> DataFrame:
-    """Accuracy per split from the prediction rows."""
-    return predictions.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("predicted") == F.col("category")).cast("double")).alias("accuracy"))
-
-
 def _model_on_all(spark: SparkSession, root: str):
     df = reviews(spark, root)
     terms = review_terms(df)
@@ -214,3 +207,15 @@ def shuffled_sample(spark: SparkSession, root: str, n: int = 1000, seed: int = 3
     picked = df.orderBy(*order).limit(n)
     return picked.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                          "review_id", "category")
+
+
+def review_sentiment_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the sentiment classifier on its training and held-out reviews."""
+    return review_sentiment_accuracy_of(review_sentiment_training(spark, root))
+
+
+def review_sentiment_accuracy_of(predictions: DataFrame) -> DataFrame:
+    """Accuracy per split from prediction rows (review_id, split, category, predicted)."""
+    return predictions.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("predicted") == F.col("category")).cast("double")).alias("accuracy"))
