@@ -76,7 +76,7 @@ def slice_by_position(df: DataFrame, order: Sequence[Column | str], start: int,
     if stop <= 100_000:
         w = Window.orderBy(*_as_cols(order))
         first = df.orderBy(*_as_cols(order)).limit(stop)
-        return first.withColumn(name, F.row_number().over(w) - 1).where(F.col(name) >= start)
+        return first.withColumn(name, (F.row_number().over(w) - 1).cast("long")).where(F.col(name) >= start)
     return row_index(df, order, name).where((F.col(name) >= start) & (F.col(name) < stop))
 
 
@@ -103,3 +103,18 @@ def running_offset(df: DataFrame, group: Sequence[str], order: str, weight: Colu
     out = join_group_table(d, offsets, list(group) + ["__blk"], "left")
     return out.withColumn(name, (F.col("__boff") + F.col("__roff")).cast("long")).drop(
         "__blk", "__w", "__boff", "__roff")
+
+
+def exact_split(df: DataFrame, key: str, seed: int, fraction: float, name: str = "split") -> DataFrame:
+    """Label exactly ceil(fraction * N) rows 'test' and the rest 'train': the rows
+    whose seeded hash of ``key`` (unique) ranks lowest. The choice depends only on
+    seed and keys, not on partitioning or row order."""
+    import math
+
+    from tessera.functions.keys import key_uniform
+
+    n = df.count()
+    n_test = math.ceil(fraction * n)
+    ranked = row_index(df.withColumn("__u", key_uniform(key, seed)), ["__u", key], "__r")
+    return ranked.withColumn(name, F.when(F.col("__r") < n_test, F.lit("test")).otherwise(F.lit("train"))).drop(
+        "__u", "__r")

@@ -17,6 +17,7 @@ from tessera.functions.modeling import LinearPipeline
 from tessera.functions.scores import pass_flag, unweighted_score
 from tessera.operators.clean import column_means
 from tessera.operators.linear import normal_equations
+from tessera.operators.order import exact_split
 from tessera.plans.admissions import applicant_records
 from tessera.session import output_path, path_exists
 
@@ -49,8 +50,7 @@ def fit_pass_logistic(spark: SparkSession, root: str, work: str | None = None):
     work = work or output_path(spark, "admissions_pass_logistic", root)
     rows = admissions_pass_flags(spark, root).where(
         F.col("l1").isNotNull() & F.col("h1").isNotNull() & F.col("kqxt").isNotNull())
-    rows = rows.withColumn("split", split_label("stt", SPLIT_SEED, TEST_FRACTION)).withColumn(
-        "label", F.col("kqxt").cast("double"))
+    rows = exact_split(rows, "stt", SPLIT_SEED, TEST_FRACTION).withColumn("label", F.col("kqxt").cast("double"))
     train = rows.where(F.col("split") == "train")
     n_train = train.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / max(n_train, 1),

@@ -18,7 +18,7 @@ from tessera.operators.clean import (
     null_profile,
     present_count,
 )
-from tessera.operators.order import head, row_index, top_k_per_group
+from tessera.operators.order import exact_split, head, row_index, top_k_per_group
 from tessera.plans.admissions import applicant_records
 from tessera.sources.tables import read_table
 
@@ -216,10 +216,7 @@ def applicant_train_test_split(spark: SparkSession, root: str, fraction: float =
     """Exactly ceil(fraction * N) records in test: the records whose seeded key hash
     ranks lowest. The rank depends only on seed and stt."""
     recs = applicant_records(spark, root).select("stt")
-    n = recs.count()
-    n_test = math.ceil(fraction * n)
-    ranked = row_index(recs.withColumn("u", key_uniform("stt", seed)), ["u", "stt"], "r")
-    return ranked.select("stt", F.when(F.col("r") < n_test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    return exact_split(recs, "stt", seed, fraction).select("stt", "split")
 
 
 def random_marks_table(spark: SparkSession, root: str, n: int | None = None, seed: int = 7,

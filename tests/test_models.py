@@ -36,7 +36,7 @@ def test_pass_flags_written_once(spark, root, tmp_path):
 def test_logistic_matches_penalised_newton(spark, root):
     got = AM.admissions_pass_logistic(spark, root).toPandas()
     test_share = (got["split"] == "test").mean()
-    assert abs(test_share - 0.2) < 0.03
+    assert abs(test_share - 0.2) <= 0.01
     a = _applicants(root).set_index("stt")
     a["t1"] = a["t1"].fillna(a["t1"].mean())
     tr = got[got["split"] == "train"]
