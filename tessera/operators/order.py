@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 
 def _as_cols(order: Sequence[Column | str]) -> list[Column]:
@@ -17,33 +16,34 @@ def row_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_ind
               partitions: int | None = None) -> DataFrame:
     """Number rows 0..N-1 in ``order`` without moving them into one partition.
 
-    Rows are range-partitioned and sorted on the order keys; each partition's row
-    count is aggregated (one row per partition, a bounded table) and turned into a
-    running offset that is broadcast back. ``order`` must be a total order (unique
-    keys), which also makes a recomputation after a lost executor give the same
-    numbers.
+    Rows are range-partitioned, sorted on the order keys and checkpointed to the
+    shared checkpoint folder, so every later pass (and any retry after a lost
+    executor) reads the same partitions in the same order; range boundaries come
+    from a sample and would not repeat across recomputations. A first pass counts
+    the rows of each partition (one number per partition reaches the driver); the
+    running offsets go back into the plan as a literal map keyed by partition id,
+    so the numbering pass needs no join. ``order`` must be a total order.
     """
+    from tessera.session import checkpoint_root
+
     cols = _as_cols(order)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    checkpoint_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(max(1, n), *cols)
         .sortWithinPartitions(*cols)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("__pid", "__first", "__offset")
-    return ranged.join(F.broadcast(offsets), "__pid").select(
-        *[F.col(c) for c in df.columns],
-        (F.col("__offset") + F.col("__mid") - F.col("__first")).alias(name),
+        .checkpoint(eager=True)
     )
+    counts = sorted((r["__pid"], r["c"]) for r in ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("c")).collect())
+    offsets, running = [], 0
+    for pid, c in counts:
+        offsets += [F.lit(pid), F.lit(running)]
+        running += c
+    offset = F.element_at(F.create_map(*offsets), F.col("__pid")) if offsets else F.lit(0)
+    first_id = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    return ranged.select(*[F.col(c) for c in df.columns], (offset.cast("long") + first_id).alias(name))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int,

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 
+# Most distinct levels spread into columns by a pivot.
+LEVEL_LIMIT = 10_000
+
+
 def stacked_values(df: DataFrame, cols: Sequence[str], value_type: str = "double",
                    keep_nulls: bool = False) -> DataFrame:
     """(column_name, value) for every cell of ``cols`` (non-null cells unless
@@ -272,8 +276,13 @@ def value_counts_by(df: DataFrame, value: str, by: str, by_levels: Sequence | No
     """Count per (value, level of ``by``), zero-filled for every distinct value and
     level: a pivot on the levels followed by an unpivot, with no cross product."""
     data = df.where(F.col(value).isNotNull() & F.col(by).isNotNull())
-    levels = by_levels if by_levels is not None else sorted(
-        r[0] for r in data.select(by).distinct().collect())
+    if by_levels is None:
+        found = [r[0] for r in data.select(by).distinct().limit(LEVEL_LIMIT + 1).collect()]
+        if len(found) > LEVEL_LIMIT:
+            raise ValueError(f"{by} has more than {LEVEL_LIMIT} levels to spread as columns")
+        levels = sorted(found)
+    else:
+        levels = list(by_levels)
     if not levels:
         return data.select(F.col(value).alias("value"), F.col(by), F.lit(0).cast("long").alias("n")).limit(0)
     wide = data.groupBy(value).pivot(by, list(levels)).agg(F.count(F.lit(1)))

@@ -107,9 +107,13 @@ def applicant_one_hot(spark: SparkSession, root: str) -> DataFrame:
     The level lists come from one small distinct-values job (the output schema
     depends on the data)."""
     recs = applicant_records(spark, root)
-    levels = recs.select(
-        F.sort_array(F.collect_set("gt")).alias("gt"), F.sort_array(F.collect_set("kv")).alias("kv")
-    ).first()
+    levels = {}
+    for var in ("gt", "kv"):
+        found = [r[0] for r in recs.where(F.col(var).isNotNull()).select(var).distinct()
+                 .limit(stats.LEVEL_LIMIT + 1).collect()]
+        if len(found) > stats.LEVEL_LIMIT:
+            raise ValueError(f"{var} has more than {stats.LEVEL_LIMIT} levels")
+        levels[var] = sorted(found)
     cols = [F.col("stt")]
     for var in ("gt", "kv"):
         for lv in levels[var]:
@@ -227,7 +231,10 @@ def random_marks_table(spark: SparkSession, root: str, n: int | None = None, see
     recs = applicant_records(spark, root)
     if n is None:
         n = recs.count()
-    shares = recs.where(F.col("kt").isNotNull()).groupBy("kt").count().orderBy("kt").collect()
+    shares = recs.where(F.col("kt").isNotNull()).groupBy("kt").count().orderBy("kt").limit(
+        stats.LEVEL_LIMIT + 1).collect()
+    if len(shares) > stats.LEVEL_LIMIT:
+        raise ValueError(f"kt has more than {stats.LEVEL_LIMIT} levels")
     total = sum(r["count"] for r in shares)
     ids = spark.range(n)
     u1 = key_uniform(F.concat(F.lit("u:"), F.col("id").cast("string")), seed)
