@@ -35,3 +35,11 @@ def join_group_table(rows: DataFrame, groups: DataFrame, on: Sequence[str], how:
         c = rows[k].eqNullSafe(side[f"__k_{k}"])
         cond = c if cond is None else cond & c
     return rows.join(side, cond, how).drop(*[f"__k_{k}" for k in on])
+
+
+def join_stored_table(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner",
+                      row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a table read from storage (cheap to count, cheap to re-read) to the rows:
+    broadcast when its counted size is within ``row_limit``, otherwise shuffled."""
+    side = F.broadcast(stored) if stored.count() <= row_limit else stored
+    return rows.join(side, list(on), how)

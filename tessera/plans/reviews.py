@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import split_label
 from tessera.functions.text import ENGLISH_STOP_WORDS, has_letter, tokens
-from tessera.operators.combine import join_group_table
+from tessera.operators.combine import join_stored_table
 from tessera.plans.text import book_tokens, books
 from tessera.session import output_path
 from tessera.sources.tables import read_table
@@ -95,8 +95,9 @@ def _pick_label(scores: DataFrame, key: Sequence[str], score: str = "score") ->
 
 
 def score_presence(terms: DataFrame, priors: DataFrame, model: DataFrame, key: str = "review_id") -> DataFrame:
-    """Bernoulli score per (key, label) from present terms."""
-    weights = join_group_table(terms, model.select("term", "label", "log_odds"), ["term"], "inner")
+    """Bernoulli score per (key, label) from present terms; ``model`` is the stored
+    per-term table."""
+    weights = join_stored_table(terms, model.select("term", "label", "log_odds"), ["term"])
     sums = weights.groupBy(key, "label").agg(F.sum("log_odds").alias("present"))
     base = {r["label"]: r["log_prior"] + r["log_absent_total"] for r in priors.collect()}
     keys = terms.select(key).distinct()
@@ -128,10 +129,15 @@ def review_sentiment_training(spark: SparkSession, root: str) -> DataFrame:
     return train_sentiment(spark, root).select("review_id", "split", "category", "predicted")
 
 
-def _model_on_all(spark: SparkSession, root: str):
+def _model_on_all(spark: SparkSession, root: str, model_dir: str | None = None):
+    """The classifier counted over every review, stored and read back."""
     df = reviews(spark, root)
     terms = review_terms(df)
-    return fit_presence_model(df.select("review_id", "category"), terms, terms.select("term").distinct())
+    priors, model = fit_presence_model(df.select("review_id", "category"), terms, terms.select("term").distinct())
+    model_dir = model_dir or output_path(spark, "review_sentiment_model_all", root)
+    model.write.mode("overwrite").parquet(f"{model_dir}/terms")
+    priors.write.mode("overwrite").parquet(f"{model_dir}/priors")
+    return spark.read.parquet(f"{model_dir}/priors"), spark.read.parquet(f"{model_dir}/terms")
 
 
 def review_informative_features(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
@@ -160,7 +166,7 @@ def sentence_sentiment(spark: SparkSession, root: str,
     pieces = pieces.withColumn("sentence_no", F.col("sentence_no").cast("long"))
     words = pieces.select("book_id", "sentence_no", F.explode(F.array_distinct(F.filter(
         F.split("piece", " "), lambda w: (w != "") & ~w.isin(list(stop_words))))).alias("term"))
-    known = join_group_table(words, model.select("term", "label", F.log("p").alias("lp")), ["term"], "inner")
+    known = join_stored_table(words, model.select("term", "label", F.log("p").alias("lp")), ["term"])
     sums = known.groupBy("book_id", "sentence_no", "label").agg(F.sum("lp").alias("s"),
                                                                F.count(F.lit(1)).alias("n_known"))
     prior = {r["label"]: r["log_prior"] for r in priors.collect()}

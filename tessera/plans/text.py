@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import ENGLISH_STOP_WORDS, has_letter, has_letter_or_digit, tokens
-from tessera.operators.order import running_offset
+from tessera.operators.order import running_offset, top_k_per_group
 from tessera.sources.tables import read_table
 
 LINE_BLOCK = 1024
@@ -109,14 +109,23 @@ def _follow(seq: DataFrame, steps: int, value: str = "term") -> DataFrame:
 
 
 def ngram_frequency(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The k most frequent pairs and triples of consecutive content words."""
-    seq = _reindexed(content_terms(book_tokens(spark, root)))
-    parts = []
-    for n in (2, 3):
-        grams = _follow(seq, n - 1).select(F.concat_ws(" ", *[F.col(f"w{i}") for i in range(n)]).alias("gram"))
-        top = top_terms(grams, k, "gram")
-        parts.append(top.select(F.lit(n).alias("n"), "rank", F.col("term").alias("gram"), F.col("n").alias("count")))
-    return parts[0].unionByName(parts[1])
+    """The k most frequent pairs and triples of consecutive content words.
+
+    Each content word is joined with the next two in its book's filtered sequence
+    (equi-joins on book and index); pairs and triples are counted in one
+    aggregation and ranked per length with a per-task top-k before the shuffle."""
+    seq = _reindexed(content_terms(book_tokens(spark, root))).select("book_id", "idx", "term")
+    nxt = [seq.select(F.col("book_id").alias(f"b{s}"), (F.col("idx") - s).alias(f"i{s}"), F.col("term").alias(f"w{s}"))
+           for s in (1, 2)]
+    out = seq.join(nxt[0], (seq["book_id"] == nxt[0]["b1"]) & (seq["idx"] == nxt[0]["i1"]))
+    out = out.join(nxt[1], (out["book_id"] == nxt[1]["b2"]) & (out["idx"] == nxt[1]["i2"]), "left")
+    grams = out.select(F.explode(F.array(
+        F.struct(F.lit(2).alias("n"), F.concat_ws(" ", "term", "w1").alias("gram")),
+        F.struct(F.lit(3).alias("n"), F.when(F.col("w2").isNotNull(), F.concat_ws(" ", "term", "w1", "w2"))
+                 .alias("gram")))).alias("g")).select("g.n", "g.gram").where(F.col("gram").isNotNull())
+    counts = grams.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("count"))
+    top = top_k_per_group(counts, ["n"], [F.col("count").desc(), F.col("gram").asc()], k)
+    return top.select(F.col("n").cast("int"), F.col("rank").cast("int"), "gram", "count")
 
 
 def most_frequent_content_word(spark: SparkSession, root: str) -> str | None:
