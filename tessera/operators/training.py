@@ -67,15 +67,19 @@ def _mini_batches(frames, batch_size: int):
 def _epoch_average(results: DataFrame, n_params: int, n_state: int) -> tuple[np.ndarray, np.ndarray, float]:
     """Row-weighted means of the shards' parameters and optimizer state, plus the
     mean batch loss, summed by Spark in one job (cells -1 and -2 carry the loss and
-    batch totals, -3 the row total)."""
+    batch totals, -3 the row total). Each cell adds its shard contributions in shard
+    order, so the result does not depend on which task finishes first."""
     both = F.concat(F.col("params"), F.col("state"))
-    weighted = results.select(F.posexplode(both).alias("i", "v"), "n").select(
-        "i", (F.col("v") * F.col("n")).alias("v"))
-    totals = results.select(F.explode(F.array(
+    weighted = results.select("shard", F.posexplode(both).alias("i", "v"), "n").select(
+        "shard", "i", (F.col("v") * F.col("n")).alias("v"))
+    totals = results.select("shard", F.explode(F.array(
         F.struct(F.lit(-1).alias("i"), F.col("loss_sum").alias("v")),
         F.struct(F.lit(-2).alias("i"), F.col("batches").cast("double").alias("v")),
-        F.struct(F.lit(-3).alias("i"), F.col("n").cast("double").alias("v")))).alias("t")).select("t.i", "t.v")
-    cells = {r["i"]: r["s"] for r in weighted.unionByName(totals).groupBy("i").agg(F.sum("v").alias("s")).collect()}
+        F.struct(F.lit(-3).alias("i"), F.col("n").cast("double").alias("v")))).alias("t")).select(
+        "shard", "t.i", "t.v")
+    ordered_sum = F.aggregate(F.array_sort(F.collect_list(F.struct("shard", "v"))), F.lit(0.0),
+                              lambda acc, x: acc + x["v"])
+    cells = {r["i"]: r["s"] for r in weighted.unionByName(totals).groupBy("i").agg(ordered_sum.alias("s")).collect()}
     n = cells[-3]
     flat = np.array([cells[i] / n for i in range(n_params + n_state)])
     return flat[:n_params], flat[n_params:], cells[-1] / max(1.0, cells[-2])

@@ -186,3 +186,20 @@ def test_car_network_predicts_test_rows(spark, root):
     got = cars.car_price_network(spark, root).toPandas()
     assert got["predicted"].notna().all() and len(got) > 0
     assert pd.Series(got["listing_id"]).is_unique
+
+
+def test_multi_shard_training_repeats(spark, root):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.training import prepare_shards, train_data_parallel
+
+    rows = cars.listings(spark, root).dropna(subset=cars.FEATURES).select(
+        "listing_id", *[(F.col(c) / 1000.0).alias(f"z_{c}") for c in cars.FEATURES],
+        (F.col("price") / 10000.0).alias("z_target"))
+    runs = []
+    for _ in range(2):
+        shards = prepare_shards(rows, "listing_id", 4, 1)
+        assert shards.rdd.getNumPartitions() == 4
+        runs.append(train_data_parallel(shards, cars._zxy, cars.ARCH, cars.OPTIMIZER, 2, 20, 1))
+    assert np.array_equal(runs[0].params, runs[1].params)
+    assert runs[0].history[1]["loss"] < runs[0].history[0]["loss"]
