@@ -153,19 +153,17 @@ def concordance(spark: SparkSession, root: str, word: str | None = None, width:
     ctx = around.groupBy("book_id", "pos").agg(
         F.sort_array(F.collect_list(F.struct("d", "ntoken"))).alias("c"))
     m = matches.join(ctx, ["book_id", "pos"], "left")
-    half = F.floor((F.lit(width) - F.length("token") - 2) / 2).cast("int")
-    left_words = F.filter(F.coalesce(F.col("c"), F.array()), lambda x: x["d"] < 0)
-    right_words = F.filter(F.coalesce(F.col("c"), F.array()), lambda x: x["d"] > 0)
-    left = F.array_join(F.transform(left_words, lambda x: x["ntoken"]), " ")
-    right = F.array_join(F.transform(right_words, lambda x: x["ntoken"]), " ")
-    left_cut = F.when(F.length(left) > half, F.expr("substring(__left, -__half)")).otherwise(left)
-    m = m.withColumns({"__left": left, "__right": right, "__half": half})
-    left_cut = F.when(F.length("__left") > F.col("__half"),
-                      F.expr("substring(__left, length(__left) - __half + 1, __half)")).otherwise(F.col("__left"))
-    line = F.concat(F.lpad(left_cut, F.col("__half"), " ") if False else F.expr(
-        "lpad(CASE WHEN length(__left) > __half THEN substring(__left, length(__left) - __half + 1, __half) "
-        "ELSE __left END, __half, ' ')"), F.lit(" "), F.col("token"), F.lit(" "),
-        F.expr("substring(__right, 1, greatest(__half, 0))"))
+    words = F.coalesce(F.col("c"), F.array())
+    m = m.withColumns({
+        "__left": F.array_join(F.transform(F.filter(words, lambda x: x["d"] < 0), lambda x: x["ntoken"]), " "),
+        "__right": F.array_join(F.transform(F.filter(words, lambda x: x["d"] > 0), lambda x: x["ntoken"]), " "),
+        "__half": F.greatest(F.floor((F.lit(width) - F.length("token") - 2) / 2).cast("int"), F.lit(0)),
+    })
+    # left context: its last `half` characters, padded on the left to `half`;
+    # right context: its first `half` characters.
+    line = F.expr(
+        "concat(lpad(substring(__left, greatest(length(__left) - __half + 1, 1), __half), __half, ' '), "
+        "' ', token, ' ', substring(__right, 1, __half))")
     return m.select("book_id", "pos", line.alias("line"))
 
 
@@ -225,7 +223,10 @@ def collocations(spark: SparkSession, root: str, k: int = 20, min_count: int = 2
     unigrams = toks.groupBy("token").agg(F.count(F.lit(1)).alias("c"))
     seq = toks.select("book_id", F.col("pos").alias("idx"), F.col("token").alias("term"))
     pairs = _follow(seq, 1).select(F.col("w0").alias("w1"), F.col("w1").alias("w2"))
-    ok = lambda c: (F.length(c) >= min_len) & ~F.lower(c).isin(list(stop_words))
+
+    def ok(c: Column) -> Column:
+        return (F.length(c) >= min_len) & ~F.lower(c).isin(list(stop_words))
+
     counted = pairs.where(ok(F.col("w1")) & ok(F.col("w2"))).groupBy("w1", "w2").agg(
         F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
     ca = unigrams.select(F.col("token").alias("w1"), F.col("c").alias("ca"))
