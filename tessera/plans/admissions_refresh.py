@@ -20,9 +20,25 @@ from tessera.functions.scores import ENTRANCE_COLUMNS, MARK_COLUMNS
 from tessera.operators.clean import column_means, distinct_records
 from tessera.plans.admissions import fill_applicant_gaps, score_applicants
 from tessera.session import path_exists
-from tessera.streaming.case_upsert import VERSION_PREFIX, committed_versions
 
 FILL_COLUMNS = list(MARK_COLUMNS + ENTRANCE_COLUMNS)
+VERSION_PREFIX = "v="
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the table's complete versions (folders with a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(table)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(VERSION_PREFIX) and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[len(VERSION_PREFIX):]))
+    return sorted(out)
 
 
 def _fingerprint(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -249,8 +249,7 @@ def case_reports_stream_upsert(spark: SparkSession, root: str, work: str | None
 
     work = work or output_path(spark, "case_reports_upsert", root)
     schema = spark.read.parquet(table_path(root, "case_reports")).schema
-    final = run_case_upsert(spark, root.rstrip("/"), f"{work}/table", f"{work}/checkpoint", f"{work}/quarantine",
-                            schema, file_glob="case_reports.parquet")
+    final = run_case_upsert(spark, root.rstrip("/"), work, schema, file_glob="case_reports.parquet")
     if final is None:
         return spark.createDataFrame([], "report_date date, country_region string, province string, "
                                          "confirmed long, recovered long, deaths long, loaded_at timestamp_ntz")

@@ -1,13 +1,18 @@
 """Stream case reports into an upserted table holding the latest report per
 (report_date, country_region, province).
 
-Each micro-batch is reduced to its best row per key and merged with the table's
-previous version by the same associative reduce, so arrival order and lateness
-never change the final state and no late row is dropped. Versions are written
-as ``v=<batch id>`` folders: replaying a batch after a failure rewrites the same
-version from the same predecessor, which together with the stream checkpoint
-gives each input row exactly one effect. Rows whose date does not parse go to a
-quarantine folder per batch.
+The table is partitioned by report month. Each micro-batch is reduced to its
+best row per key and merged, by the same associative reduce, with the current
+rows of only the months it touches; those months are then replaced in place
+(dynamic partition overwrite), so a batch of late rows rewrites a few months,
+not the table. Arrival order and lateness never change the final state, and no
+late row is dropped.
+
+Restarts: the merged months of batch ``n`` are first written complete to
+``staging/batch=n``; only then are the table's partitions replaced. A replayed
+batch reuses a complete staging folder, or recomputes it from a table the batch
+has not touched yet, so every input row takes effect exactly once. Rows whose
+date does not parse go to ``quarantine/batch=n``.
 """
 
 from __future__ import annotations
@@ -16,57 +21,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.cases import KEY, keyed_reports, latest_per_key
+from tessera.session import path_exists
 
-VERSION_PREFIX = "v="
+MONTH = "report_month"
+COLUMNS = ["report_date", "country_region", "province", "confirmed", "recovered", "deaths", "loaded_at"]
 
 
-def _fs(spark: SparkSession, path: str):
+def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids of the table's complete versions (folders with a _SUCCESS marker)."""
-    p, fs = _fs(spark, table)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def read_upserted(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
-    """The latest complete version of the upserted table, or None before the first."""
-    versions = committed_versions(spark, table)
-    if not versions:
+def read_upserted(spark: SparkSession, table: str) -> DataFrame | None:
+    """The upserted table without its partition column, or None before the first batch."""
+    if not path_exists(spark, table):
         return None
-    return spark.read.parquet(f"{table}/{VERSION_PREFIX}{versions[-1]}")
+    return spark.read.parquet(table).select(*COLUMNS)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
+    table, staging = f"{work}/table", f"{work}/staging/batch={batch_id}"
     keyed = keyed_reports(batch)
     bad = batch.withColumn("__date", F.try_to_date(F.col("report_date"), "M/d/yyyy")).where(
         F.col("__date").isNull()).drop("__date")
-    bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-    fresh = keyed.where(F.col("report_date").isNotNull())
-    earlier = [v for v in committed_versions(spark, table) if v < batch_id]
-    if earlier:
-        previous = spark.read.parquet(f"{table}/{VERSION_PREFIX}{earlier[-1]}")
-        fresh = previous.unionByName(fresh.select(*previous.columns))
-    merged = latest_per_key(fresh).repartition(*KEY)
-    merged.write.mode("overwrite").parquet(f"{table}/{VERSION_PREFIX}{batch_id}")
+    bad.write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        fresh = keyed.where(F.col("report_date").isNotNull()).select(*COLUMNS)
+        months = [r[0] for r in fresh.select(F.date_format("report_date", "yyyy-MM")).distinct().collect()]
+        if not months:
+            return
+        if path_exists(spark, table):
+            current = spark.read.parquet(table).where(F.col(MONTH).isin(months)).select(*COLUMNS)
+            fresh = current.unionByName(fresh)
+        merged = latest_per_key(fresh).withColumn(MONTH, F.date_format("report_date", "yyyy-MM"))
+        merged.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table)
+    _delete(spark, staging)
 
 
-def run_case_upsert(spark: SparkSession, source_dir: str, table: str, checkpoint: str, quarantine: str,
-                    schema, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame | None:
+def run_case_upsert(spark: SparkSession, source_dir: str, work: str, schema, file_glob: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame | None:
     """Process every file now in ``source_dir`` (and nothing twice across restarts),
-    then return the table's latest version."""
+    then return the upserted table. ``work`` holds the table, the stream checkpoint,
+    staging and quarantine folders."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -74,10 +73,10 @@ def run_case_upsert(spark: SparkSession, source_dir: str, table: str, checkpoint
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, table, quarantine))
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, work))
+        .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_upserted(spark, table)
+    return read_upserted(spark, f"{work}/table")

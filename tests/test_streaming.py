@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 
 from tessera.plans.cases import final_reports
-from tessera.streaming.case_upsert import committed_versions, run_case_upsert
+from tessera.streaming.case_upsert import run_case_upsert
 from tests.conftest import data_root
 from tests.oracle import rows_of
 
@@ -26,19 +26,26 @@ def test_stream_restart_equals_batch(spark, tmp_path):
     pq.write_table(parts[1], src / "part1.parquet")
     work = str(tmp_path / "work")
     schema = spark.read.parquet(f"{root}/case_reports.parquet").schema
-    args = (str(src), f"{work}/table", f"{work}/ckpt", f"{work}/quarantine", schema)
-    run_case_upsert(spark, *args, max_files_per_trigger=1)
-    first_versions = committed_versions(spark, f"{work}/table")
-    assert len(first_versions) == 2
+    args = (str(src), work, schema)
+    first = run_case_upsert(spark, *args, max_files_per_trigger=1)
+    assert first.count() > 0 and not os.listdir(f"{work}/staging")
+    months = {p for p in os.listdir(f"{work}/table") if p.startswith("report_month=")}
+    assert months
     # A stopped job restarts on the same checkpoint and only sees the new files.
     pq.write_table(parts[2], src / "part2.parquet")
     pq.write_table(bad, src / "part3.parquet")
     final = run_case_upsert(spark, *args, max_files_per_trigger=1)
-    assert len(committed_versions(spark, f"{work}/table")) == 4
     cols = ["report_date", "country_region", "province", "confirmed", "recovered", "deaths", "loaded_at"]
     got = sorted(rows_of(final.toPandas(), cols), key=str)
     want = sorted(rows_of(final_reports(spark, root).toPandas(), cols), key=str)
     assert got == want
     quarantined = spark.read.parquet(f"{work}/quarantine").collect()
     assert [r.report_date for r in quarantined if r.report_date == "2020/13/45"] == ["2020/13/45"]
-    assert os.path.isdir(f"{work}/ckpt")
+    assert os.path.isdir(f"{work}/checkpoint")
+    # Replaying a batch whose staged months were written but not yet applied gives the same table.
+    from tessera.streaming.case_upsert import merge_batch
+
+    again = spark.read.parquet(str(src / "part2.parquet"))
+    merge_batch(spark, again, 99, work)
+    replayed = sorted(rows_of(spark.read.parquet(f"{work}/table").select(*cols).toPandas(), cols), key=str)
+    assert replayed == want
