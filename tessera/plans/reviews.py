@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import split_label
-from tessera.functions.text import ENGLISH_STOP_WORDS, has_letter, tokens
+from tessera.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, has_letter, tokens
 from tessera.operators.combine import join_stored_table
 from tessera.plans.text import book_tokens, books
 from tessera.session import output_path
@@ -225,3 +225,26 @@ def review_sentiment_accuracy_of(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("predicted") == F.col("category")).cast("double")).alias("accuracy"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_REVIEW_TOKENS = f"(SELECT review_id, fileid, category, regexp_extract_all(text, '{TOKEN_PATTERN}') AS toks FROM reviews)"
+_BOOK_TOKENS = f"(SELECT book_id, regexp_extract_all(text, '{TOKEN_PATTERN}') AS toks FROM books)"
+
+REVIEW_PRESENCE_FEATURES_SQL = f"SELECT DISTINCT review_id, lower(unnest(toks)) AS term FROM {_REVIEW_TOKENS}"
+
+REVIEW_CORPUS_INDEX_SQL = f"""SELECT split_part(fileid, '/', 1) AS folder, count(*) AS n_files,
+ CAST(sum(len(toks)) AS BIGINT) AS n_tokens, count(*) FILTER (WHERE category <> split_part(fileid, '/', 1)) AS n_mismatch
+FROM {_REVIEW_TOKENS} GROUP BY 1"""
+
+VOCABULARY_UNION_INTERSECTION_SQL = f"""WITH r AS (SELECT DISTINCT lower(t) AS word FROM (SELECT unnest(toks) AS t FROM {_REVIEW_TOKENS})
+  WHERE regexp_matches(t, '\\p{{L}}')),
+b AS (SELECT DISTINCT lower(t) AS word FROM (SELECT unnest(toks) AS t FROM {_BOOK_TOKENS}) WHERE regexp_matches(t, '\\p{{L}}'))
+SELECT coalesce(r.word, b.word) AS word, r.word IS NOT NULL AS in_reviews, b.word IS NOT NULL AS in_books
+FROM r FULL OUTER JOIN b ON r.word = b.word"""
+
+BOOK_WORDS_ABSENT_FROM_REVIEWS_SQL = f"""WITH r AS (SELECT DISTINCT lower(t) AS word FROM (SELECT unnest(toks) AS t FROM {_REVIEW_TOKENS})),
+o AS (SELECT book_id, CAST(generate_subscripts(toks, 1) - 1 AS BIGINT) AS pos, unnest(toks) AS token FROM {_BOOK_TOKENS})
+SELECT book_id, pos, lower(token) AS word FROM o
+WHERE regexp_matches(token, '\\p{{L}}') AND lower(token) NOT IN (SELECT word FROM r)"""

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import ENGLISH_STOP_WORDS, has_letter, has_letter_or_digit, tokens
+from tessera.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, has_letter, has_letter_or_digit, tokens
 from tessera.operators.order import running_offset, top_k_per_group
 from tessera.sources.tables import read_table
 
@@ -249,3 +249,26 @@ def collocations(spark: SparkSession, root: str, k: int = 20, min_count: int = 2
                       "w1", "w2", "n", "g2")
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_STOP_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+_BOOK_TOKENS = f"(SELECT book_id, regexp_extract_all(text, '{TOKEN_PATTERN}') AS toks FROM books)"
+
+BOOK_TOKENS_SQL = f"""SELECT book_id, CAST(generate_subscripts(toks, 1) - 1 AS BIGINT) AS pos, unnest(toks) AS token
+FROM {_BOOK_TOKENS}"""
+
+WORD_FREQUENCY_SQL = f"""WITH t AS (SELECT lower(unnest(toks)) AS term FROM {_BOOK_TOKENS}),
+c AS (SELECT term, count(*) AS n FROM t GROUP BY term ORDER BY n DESC, term LIMIT 50)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n FROM c"""
+
+CONTENT_WORD_FREQUENCY_SQL = f"""WITH t AS (SELECT lower(unnest(toks)) AS term FROM {_BOOK_TOKENS}),
+c AS (SELECT term, count(*) AS n FROM t WHERE regexp_matches(term, '[\\p{{L}}\\p{{N}}]')
+      AND term NOT IN ({_STOP_SQL}) GROUP BY term ORDER BY n DESC, term LIMIT 50)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n FROM c"""
+
+LONG_AND_SUFFIX_WORDS_SQL = f"""WITH t AS (SELECT unnest(toks) AS word FROM {_BOOK_TOKENS})
+SELECT word, CAST(length(word) AS INTEGER) AS n_chars, count(*) AS n, length(word) > 12 AS is_long,
+ contains(word, 'ious') AS has_ious
+FROM t WHERE regexp_matches(word, '\\p{{L}}') AND (length(word) > 12 OR contains(word, 'ious')) GROUP BY word"""
