@@ -479,3 +479,15 @@ v AS (SELECT DISTINCT t1 FROM d), g AS (SELECT DISTINCT gt FROM d),
 c AS (SELECT t1, gt, count(*) AS n FROM d GROUP BY 1, 2)
 SELECT v.t1::DOUBLE AS value, g.gt, coalesce(c.n, 0)::BIGINT AS n
 FROM v CROSS JOIN g LEFT JOIN c ON c.t1 = v.t1 AND c.gt = g.gt"""
+
+SCORE_CORRELATION_MATRIX_SQL = f"""WITH l AS (UNPIVOT (SELECT stt, {', '.join(SCORED)} FROM {_DEDUP})
+  ON {', '.join(SCORED)} INTO NAME col VALUE v)
+SELECT a.col AS a, b.col AS b, count(*) AS n,
+ CASE WHEN count(*) >= 2 THEN covar_samp(a.v, b.v) END AS covariance,
+ CASE WHEN count(*) >= 2 AND stddev_samp(a.v) > 0 AND stddev_samp(b.v) > 0
+      THEN covar_samp(a.v, b.v) / (stddev_samp(a.v) * stddev_samp(b.v)) END AS correlation
+FROM l a JOIN l b ON a.stt = b.stt GROUP BY a.col, b.col"""
+
+SCORE_SCATTER_POINTS_SQL = f"""SELECT stt, kt, t1, dh1 FROM (
+ SELECT stt, kt, t1, dh1, row_number() OVER (PARTITION BY kt ORDER BY {key_uniform_sql('stt', 11)}, stt) AS r
+ FROM {_DEDUP} WHERE kt IS NOT NULL AND t1 IS NOT NULL AND dh1 IS NOT NULL) WHERE r <= 200"""

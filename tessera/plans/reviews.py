@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.keys import split_label
+from tessera.functions.keys import key_uniform_sql, split_label
 from tessera.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, has_letter, tokens
 from tessera.operators.combine import join_stored_table
 from tessera.plans.text import book_tokens, books
@@ -248,3 +248,7 @@ BOOK_WORDS_ABSENT_FROM_REVIEWS_SQL = f"""WITH r AS (SELECT DISTINCT lower(t) AS
 o AS (SELECT book_id, CAST(generate_subscripts(toks, 1) - 1 AS BIGINT) AS pos, unnest(toks) AS token FROM {_BOOK_TOKENS})
 SELECT book_id, pos, lower(token) AS word FROM o
 WHERE regexp_matches(token, '\\p{{L}}') AND lower(token) NOT IN (SELECT word FROM r)"""
+
+SHUFFLED_SAMPLE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY u, review_id) AS INTEGER) AS position, review_id, category
+FROM (SELECT review_id, category, {key_uniform_sql('review_id', 3)} AS u
+      FROM reviews ORDER BY u, review_id LIMIT 1000)"""

@@ -272,3 +272,42 @@ LONG_AND_SUFFIX_WORDS_SQL = f"""WITH t AS (SELECT unnest(toks) AS word FROM {_BO
 SELECT word, CAST(length(word) AS INTEGER) AS n_chars, count(*) AS n, length(word) > 12 AS is_long,
  contains(word, 'ious') AS has_ious
 FROM t WHERE regexp_matches(word, '\\p{{L}}') AND (length(word) > 12 OR contains(word, 'ious')) GROUP BY word"""
+
+_POSITIONED = f"""(SELECT book_id, CAST(generate_subscripts(toks, 1) - 1 AS BIGINT) AS pos, unnest(toks) AS token
+  FROM {_BOOK_TOKENS})"""
+
+BOOK_SENTENCES_SQL = f"""WITH t AS (SELECT *, (NOT regexp_matches(token, '[\\p{{L}}\\p{{N}}_]') AND regexp_matches(token, '[.!?]'))::INT
+  AS is_end FROM {_POSITIONED}),
+s AS (SELECT *, coalesce(sum(is_end) OVER (PARTITION BY book_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING
+  AND 1 PRECEDING), 0) AS sentence_no FROM t)
+SELECT book_id, CAST(sentence_no AS BIGINT) AS sentence_no, CAST(count(*) AS INTEGER) AS n_tokens,
+ string_agg(token, ' ' ORDER BY pos) AS text FROM s GROUP BY book_id, sentence_no"""
+
+NGRAM_FREQUENCY_SQL = f"""WITH c AS (SELECT book_id, pos, lower(token) AS term FROM {_POSITIONED}
+  WHERE regexp_matches(lower(token), '[\\p{{L}}\\p{{N}}]') AND lower(token) NOT IN ({_STOP_SQL})),
+q AS (SELECT book_id, term, row_number() OVER (PARTITION BY book_id ORDER BY pos) AS idx FROM c),
+g AS (SELECT 2 AS n, a.term || ' ' || b.term AS gram FROM q a JOIN q b ON a.book_id = b.book_id AND b.idx = a.idx + 1
+      UNION ALL
+      SELECT 3, a.term || ' ' || b.term || ' ' || c.term FROM q a JOIN q b ON a.book_id = b.book_id AND b.idx = a.idx + 1
+      JOIN q c ON a.book_id = c.book_id AND c.idx = a.idx + 2),
+k AS (SELECT n, gram, count(*) AS count FROM g GROUP BY n, gram)
+SELECT CAST(n AS INTEGER) AS n, CAST(rank AS INTEGER) AS rank, gram, count FROM (
+ SELECT *, row_number() OVER (PARTITION BY n ORDER BY count DESC, gram) AS rank FROM k) WHERE rank <= 20"""
+
+COLLOCATIONS_SQL = f"""WITH t AS {_POSITIONED},
+u AS (SELECT token, count(*) AS c FROM t GROUP BY token),
+tot AS (SELECT count(*)::DOUBLE AS n FROM t),
+p AS (SELECT a.token AS w1, b.token AS w2, count(*) AS n FROM t a JOIN t b ON a.book_id = b.book_id AND b.pos = a.pos + 1
+      WHERE length(a.token) >= 3 AND length(b.token) >= 3 AND lower(a.token) NOT IN ({_STOP_SQL})
+        AND lower(b.token) NOT IN ({_STOP_SQL}) GROUP BY 1, 2 HAVING count(*) >= 2),
+o AS (SELECT p.w1, p.w2, p.n, p.n::DOUBLE AS o11, ua.c - p.n AS o12, ub.c - p.n AS o21,
+        tot.n - p.n - (ua.c - p.n) - (ub.c - p.n) AS o22, ua.c::DOUBLE AS r1, tot.n - ua.c AS r2,
+        ub.c::DOUBLE AS c1, tot.n - ub.c AS c2, tot.n AS nn
+      FROM p JOIN u ua ON ua.token = p.w1 JOIN u ub ON ub.token = p.w2 CROSS JOIN tot),
+g AS (SELECT w1, w2, n, 2 * (
+  CASE WHEN o11 > 0 THEN o11 * ln(o11 / (r1 * c1 / nn)) ELSE 0 END +
+  CASE WHEN o12 > 0 THEN o12 * ln(o12 / (r1 * c2 / nn)) ELSE 0 END +
+  CASE WHEN o21 > 0 THEN o21 * ln(o21 / (r2 * c1 / nn)) ELSE 0 END +
+  CASE WHEN o22 > 0 THEN o22 * ln(o22 / (r2 * c2 / nn)) ELSE 0 END) AS g2 FROM o)
+SELECT CAST(row_number() OVER (ORDER BY g2 DESC, w1, w2) AS INTEGER) AS rank, w1, w2, n, g2
+FROM (SELECT * FROM g ORDER BY g2 DESC, w1, w2 LIMIT 20)"""
