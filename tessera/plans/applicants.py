@@ -491,3 +491,29 @@ FROM l a JOIN l b ON a.stt = b.stt GROUP BY a.col, b.col"""
 SCORE_SCATTER_POINTS_SQL = f"""SELECT stt, kt, t1, dh1 FROM (
  SELECT stt, kt, t1, dh1, row_number() OVER (PARTITION BY kt ORDER BY {key_uniform_sql('stt', 11)}, stt) AS r
  FROM {_DEDUP} WHERE kt IS NOT NULL AND t1 IS NOT NULL AND dh1 IS NOT NULL) WHERE r <= 200"""
+
+SCORE_HISTOGRAM_SQL = f"""WITH v AS (SELECT t1 AS v FROM {_DEDUP} WHERE t1 IS NOT NULL),
+b AS (SELECT min(v) AS lo0, (max(v) - min(v)) / 15 AS w FROM v),
+r AS (SELECT v, lo0, w, CASE WHEN w = 0 THEN 0 ELSE CAST(floor((v - lo0) / w) AS INTEGER) END AS raw FROM v, b),
+r2 AS (SELECT v, lo0, w, CASE WHEN w > 0 AND v < lo0 + raw * w THEN raw - 1 ELSE raw END AS raw FROM r),
+r3 AS (SELECT CASE WHEN w > 0 AND v >= lo0 + (raw + 1) * w THEN raw + 1 ELSE raw END AS raw FROM r2),
+c AS (SELECT least(greatest(raw, 0), 14) AS bin, count(*) AS n FROM r3 GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo0 + g.bin * b.w AS lo, b.lo0 + (g.bin + 1) * b.w AS hi,
+ CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM range(15) g(bin) CROSS JOIN b LEFT JOIN c ON c.bin = g.bin"""
+
+SCORE_EQUAL_WIDTH_BINS_SQL = f"""WITH d AS (SELECT stt, dh1 FROM {_DEDUP}),
+b AS (SELECT min(dh1) AS lo0, max(dh1) AS hi0, (max(dh1) - min(dh1)) / 3 AS step FROM d),
+e AS (SELECT (0 * step + lo0) - (hi0 - lo0) * 0.001 AS e0, 1 * step + lo0 AS e1, 2 * step + lo0 AS e2, hi0 AS e3 FROM b),
+x AS (SELECT stt, dh1, CASE WHEN dh1 > e0 AND dh1 <= e1 THEN 0 WHEN dh1 > e1 AND dh1 <= e2 THEN 1
+  WHEN dh1 > e2 AND dh1 <= e3 THEN 2 END AS bin, [e0, e1, e2, e3] AS edges FROM d, e)
+SELECT stt, dh1, CAST(bin AS INTEGER) AS bin, edges[bin + 1] AS lo, edges[bin + 2] AS hi,
+ ['bad', 'medium', 'good'][bin + 1] AS label FROM x"""
+
+SCORE_DENSITY_SQL = f"""WITH v AS (SELECT t1 AS v FROM {_DEDUP} WHERE t1 IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi FROM v),
+g AS (SELECT i AS point, CASE WHEN i = 199 THEN hi + 3 * h ELSE (lo - 3 * h) + i * ((hi + 3 * h - (lo - 3 * h)) / 199) END AS x,
+      n, h FROM s, range(200) r(i) WHERE n >= 2 AND h > 0),
+c AS (SELECT v, count(*) AS c FROM v GROUP BY v)
+SELECT CAST(point AS INTEGER) AS point, x, sum(c * exp(-pow((x - v) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM g CROSS JOIN c GROUP BY point, x, n, h"""

@@ -94,3 +94,12 @@ def color_log_skip_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per colour file: lines skipped (comments, log lines, blanks, malformed rows,
     everything up to the header) and data rows kept."""
     return color_log_skipped(spark, root)
+
+COLOR_LOG_SKIP_COUNTS_SQL = """WITH l AS (SELECT * FROM file_lines WHERE contains(path, '/colors/')),
+h AS (SELECT path, min(line_no) AS header_no FROM l WHERE line = 'white,red,blue,green,animal' GROUP BY path),
+s AS (SELECT l.path, coalesce(l.line_no > h.header_no AND len(string_split(l.line, ',')) = 5
+        AND regexp_full_match(string_split(l.line, ',')[1], '[0-9]*') AND regexp_full_match(string_split(l.line, ',')[2], '[0-9]*')
+        AND regexp_full_match(string_split(l.line, ',')[3], '[0-9]*') AND regexp_full_match(string_split(l.line, ',')[4], '[0-9]*')
+        AND string_split(l.line, ',')[5] <> '', false) AS is_data
+      FROM l LEFT JOIN h ON l.path = h.path)
+SELECT path, count(*) FILTER (WHERE NOT is_data) AS n_skipped, count(*) FILTER (WHERE is_data) AS n_rows FROM s GROUP BY path"""

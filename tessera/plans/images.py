@@ -108,3 +108,50 @@ def image_pixel_summaries(spark: SparkSession, root: str) -> DataFrame:
 def image_matrix_product(spark: SparkSession, root: str) -> DataFrame:
     p = F.col("pixels")
     return digit_images(spark, root).select("image_id", A.transpose(p).alias("transpose"), A.gram(p).alias("gram"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+IMAGE_PIXEL_ARITHMETIC_SQL = """SELECT image_id, list_transform(pixels, lambda r: list_transform(r, lambda x: x + 2)) AS plus_scalar,
+ list_transform(pixels, lambda r: list_transform(range(len(r)), lambda j: r[j + 1] + j)) AS plus_vector FROM digit_images"""
+
+IMAGE_THRESHOLD_CHECKS_SQL = """SELECT image_id,
+ list_transform(pixels, lambda r: list_transform(r, lambda x: CASE WHEN x >= 128 THEN 1 ELSE 0 END)) AS binary,
+ len(list_filter(flatten(pixels), lambda x: x > 128)) > 0 AS any_over,
+ len(list_filter(flatten(pixels), lambda x: x >= 128)) = 0 AS all_under FROM digit_images"""
+
+IMAGE_CROP_AND_RESHAPE_SQL = """SELECT image_id, list_transform(pixels[5:24], lambda r: r[5:24]) AS crop, flatten(pixels) AS flat,
+ CAST(len(pixels) AS INTEGER) AS n_rows, CAST(len(pixels[1]) AS INTEGER) AS n_cols,
+ CAST(len(pixels) * len(pixels[1]) AS INTEGER) AS size FROM digit_images"""
+
+IMAGE_AXIS_SUMS_SQL = """SELECT image_id, list_transform(pixels, lambda r: CAST(list_sum(r) AS BIGINT)) AS row_sums,
+ list_transform(range(len(pixels[1])), lambda j: CAST(list_sum(list_transform(pixels, lambda r: r[j + 1])) AS BIGINT)) AS col_sums,
+ list_concat(list_transform(pixels, lambda r: CAST(list_sum(r) AS BIGINT)),
+   list_transform(range(len(pixels[1])), lambda j: CAST(list_sum(list_transform(pixels, lambda r: r[j + 1])) AS BIGINT))) AS profile
+FROM digit_images"""
+
+IMAGE_PIXEL_SUMMARIES_SQL = """WITH f AS (SELECT image_id, flatten(pixels) AS v FROM digit_images)
+SELECT image_id, list_sum(v) / len(v) AS mean, list_max(v) AS max,
+ CAST(len(list_filter(v, lambda x: x <> 0)) AS INTEGER) AS n_nonzero,
+ list_transform(list_filter(range(len(v)), lambda i: v[i + 1] <> 0), lambda i: CAST(i AS INTEGER)) AS nonzero_positions,
+ sqrt(list_sum(list_transform(v, lambda x: x::DOUBLE * x)) / len(v)) AS rms FROM f"""
+
+IMAGE_MATRIX_PRODUCT_SQL = """SELECT image_id,
+ list_transform(range(len(pixels[1])), lambda j: list_transform(pixels, lambda r: r[j + 1])) AS transpose,
+ list_transform(pixels, lambda ri: list_transform(pixels, lambda rk:
+   CAST(list_sum(list_transform(range(len(ri)), lambda j: ri[j + 1]::BIGINT * rk[j + 1])) AS BIGINT))) AS gram
+FROM digit_images"""
+
+LABEL_PIXEL_TOTALS_SQL = """WITH c AS (SELECT label, pos, sum(v)::BIGINT AS t FROM (
+   SELECT label, generate_subscripts(flatten(pixels), 1) - 1 AS pos, unnest(flatten(pixels)) AS v FROM digit_images)
+   GROUP BY label, pos),
+n AS (SELECT label, count(*) AS n FROM digit_images GROUP BY label),
+f AS (SELECT label, list(t ORDER BY pos) AS flat FROM c GROUP BY label)
+SELECT f.label, n.n, list_transform(range(28), lambda i: flat[i * 28 + 1:i * 28 + 28]) AS total
+FROM f JOIN n ON f.label = n.label"""
+
+IMAGE_DOT_SIMILARITY_SQL = """WITH p AS (SELECT image_id, label, split, generate_subscripts(flatten(pixels), 1) AS pos,
+   unnest(flatten(pixels)) AS v FROM digit_images),
+t AS (SELECT label, pos, avg(v) AS m FROM p WHERE split = 'train' GROUP BY label, pos)
+SELECT p.image_id, t.label, sum(p.v * t.m) AS dot FROM p JOIN t ON p.pos = t.pos
+WHERE p.split = 'test' GROUP BY p.image_id, t.label"""
