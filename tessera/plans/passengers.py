@@ -225,8 +225,6 @@ PASSENGER_FARE_BY_CLASS_SQL = """SELECT pclass, count(*) AS n, count(fare) AS n_
  max(fare) AS max_fare, min(fare) AS min_fare, avg(fare) AS mean_fare FROM passengers
 WHERE pclass IS NOT NULL GROUP BY pclass"""
 
-PASSENGER_ANY_FIELD_MATCH_SQL = None  # text forms of numbers differ between engines; tested in pytest
-
 PASSENGER_FEATURE_TABLE_SQL = """WITH m AS (SELECT pclass, median(age) AS cm FROM passengers GROUP BY pclass),
 g AS (SELECT median(age) AS gm FROM passengers),
 b AS (SELECT p.*, coalesce(p.age, m.cm, g.gm) AS age_filled FROM passengers p
@@ -242,3 +240,7 @@ SELECT passenger_id,
  CASE WHEN length(cabin) > 0 THEN substr(cabin, 1, 1) ELSE 'Unknown' END AS cabin_type,
  CAST(1 + sibsp + parch AS INTEGER) AS family_size, 1 + sibsp + parch = 1 AS alone
 FROM b"""
+
+PASSENGER_ANY_FIELD_MATCH_SQL = "SELECT passenger_id, name FROM passengers WHERE " + " OR ".join(
+    f"coalesce(regexp_matches(CAST({c} AS VARCHAR), 'Mme'), false)" for c in
+    ("passenger_id", "survived", "pclass", "name", "sex", "age", "sibsp", "parch", "ticket", "fare", "cabin", "embarked"))

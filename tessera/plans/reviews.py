@@ -252,3 +252,50 @@ WHERE regexp_matches(token, '\\p{{L}}') AND lower(token) NOT IN (SELECT word FRO
 SHUFFLED_SAMPLE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY u, review_id) AS INTEGER) AS position, review_id, category
 FROM (SELECT review_id, category, {key_uniform_sql('review_id', 3)} AS u
       FROM reviews ORDER BY u, review_id LIMIT 1000)"""
+
+_STOP_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+
+
+def _nb_model_sql(where_train: str) -> str:
+    """CTEs r, rt, labels, tot, model: the presence model fitted on rows matching ``where_train``."""
+    return f"""r AS (SELECT review_id, category,
+   CASE WHEN {key_uniform_sql('review_id', SPLIT_SEED)} < {TEST_FRACTION} THEN 'test' ELSE 'train' END AS split,
+   list_distinct(list_transform(regexp_extract_all(text, '{TOKEN_PATTERN}'), lambda t: lower(t))) AS terms FROM reviews),
+rt AS (SELECT review_id, split, category, unnest(terms) AS term FROM r),
+labels AS (SELECT category AS label, count(*) AS n_docs FROM r WHERE {where_train} GROUP BY category),
+tot AS (SELECT sum(n_docs) AS n FROM labels),
+cnt AS (SELECT term, category AS label, count(*) AS n_with FROM rt WHERE {where_train} GROUP BY 1, 2),
+model AS (SELECT v.term, l.label, (coalesce(c.n_with, 0) + 0.5) / (l.n_docs + 1.0) AS p
+  FROM (SELECT DISTINCT term FROM rt) v CROSS JOIN labels l LEFT JOIN cnt c ON c.term = v.term AND c.label = l.label)"""
+
+
+REVIEW_SENTIMENT_TRAINING_SQL = f"""WITH {_nb_model_sql("split = 'train'")},
+base AS (SELECT l.label, ln(l.n_docs / tot.n) + sum(ln(1 - m.p)) AS base
+  FROM labels l CROSS JOIN tot JOIN model m ON m.label = l.label GROUP BY l.label, l.n_docs, tot.n),
+pres AS (SELECT rt.review_id, m.label, sum(ln(m.p) - ln(1 - m.p)) AS s FROM rt JOIN model m ON m.term = rt.term GROUP BY 1, 2),
+scores AS (SELECT r.review_id, b.label, b.base + coalesce(p.s, 0) AS score FROM r CROSS JOIN base b
+  LEFT JOIN pres p ON p.review_id = r.review_id AND p.label = b.label),
+best AS (SELECT review_id, label FROM (SELECT *, row_number() OVER (PARTITION BY review_id
+  ORDER BY score DESC, (label = 'neg') DESC, label) AS rn FROM scores) WHERE rn = 1)
+SELECT r.review_id, r.split, r.category, best.label AS predicted FROM r JOIN best USING (review_id)"""
+
+REVIEW_INFORMATIVE_FEATURES_SQL = f"""WITH {_nb_model_sql("true")},
+f AS (SELECT term, label, true AS present, p AS q FROM model UNION ALL SELECT term, label, false, 1 - p FROM model),
+g AS (SELECT term, present, max(q) / min(q) AS ratio, arg_max(label, q) AS leaning FROM f GROUP BY term, present)
+SELECT CAST(row_number() OVER (ORDER BY ratio DESC, term, present) AS INTEGER) AS rank, term, present, ratio, leaning
+FROM (SELECT * FROM g ORDER BY ratio DESC, term, present LIMIT 30)"""
+
+SENTENCE_SENTIMENT_SQL = f"""WITH {_nb_model_sql("true")},
+pieces AS (SELECT book_id, generate_subscripts(ps, 1) - 1 AS sentence_no, unnest(ps) AS piece
+  FROM (SELECT book_id, list_filter(string_split(lower(text), '.'), lambda s: s <> '') AS ps FROM books)),
+words AS (SELECT DISTINCT book_id, sentence_no, w FROM (SELECT book_id, sentence_no, unnest(string_split(piece, ' ')) AS w
+  FROM pieces) WHERE w <> '' AND w NOT IN ({_STOP_SQL})),
+known AS (SELECT w.book_id, w.sentence_no, m.label, sum(ln(m.p)) AS s, count(*) AS n_known
+  FROM words w JOIN model m ON m.term = w.w GROUP BY 1, 2, 3),
+scores AS (SELECT p.book_id, p.sentence_no, l.label, coalesce(k.n_known, 0) AS n_known,
+  ln(l.n_docs / tot.n) + coalesce(k.s, 0) AS score
+  FROM pieces p CROSS JOIN labels l CROSS JOIN tot
+  LEFT JOIN known k ON k.book_id = p.book_id AND k.sentence_no = p.sentence_no AND k.label = l.label)
+SELECT book_id, CAST(sentence_no AS BIGINT) AS sentence_no, CAST(n_known AS INTEGER) AS n_known, label FROM (
+ SELECT *, row_number() OVER (PARTITION BY book_id, sentence_no ORDER BY score DESC, (label = 'neg') DESC, label) AS rn
+ FROM scores) WHERE rn = 1"""

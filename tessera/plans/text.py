@@ -311,3 +311,39 @@ g AS (SELECT w1, w2, n, 2 * (
   CASE WHEN o22 > 0 THEN o22 * ln(o22 / (r2 * c2 / nn)) ELSE 0 END) AS g2 FROM o)
 SELECT CAST(row_number() OVER (ORDER BY g2 DESC, w1, w2) AS INTEGER) AS rank, w1, w2, n, g2
 FROM (SELECT * FROM g ORDER BY g2 DESC, w1, w2 LIMIT 20)"""
+
+_CONTENT_COUNTS = f"""(SELECT lower(token) AS term, count(*) AS n FROM {_POSITIONED}
+  WHERE regexp_matches(lower(token), '[\\p{{L}}\\p{{N}}]') AND lower(token) NOT IN ({_STOP_SQL}) GROUP BY 1)"""
+
+COMMON_CONTEXTS_SQL = f"""WITH t AS (SELECT book_id, pos, lower(token) AS token FROM {_POSITIONED}),
+w AS (SELECT term FROM {_CONTENT_COUNTS} ORDER BY n DESC, term LIMIT 2),
+c AS (SELECT a.token AS term, p.token AS "left", n.token AS "right" FROM t a
+  JOIN t p ON p.book_id = a.book_id AND p.pos = a.pos - 1 JOIN t n ON n.book_id = a.book_id AND n.pos = a.pos + 1
+  WHERE a.token IN (SELECT term FROM w)),
+g AS (SELECT "left", "right", count(*) AS n FROM c GROUP BY 1, 2 HAVING count(DISTINCT term) = (SELECT count(*) FROM w))
+SELECT CAST(row_number() OVER (ORDER BY n DESC, "left", "right") AS INTEGER) AS rank, "left", "right", n
+FROM (SELECT * FROM g ORDER BY n DESC, "left", "right" LIMIT 20)"""
+
+SIMILAR_WORDS_SQL = f"""WITH s AS (SELECT term FROM {_CONTENT_COUNTS} ORDER BY n DESC, term LIMIT 1),
+q AS (SELECT book_id, lower(token) AS term, row_number() OVER (PARTITION BY book_id ORDER BY pos) AS idx
+  FROM {_POSITIONED} WHERE regexp_full_match(token, '\\p{{L}}+')),
+c AS (SELECT DISTINCT a.term, p.term AS l, n.term AS r FROM q a JOIN q p ON p.book_id = a.book_id AND p.idx = a.idx - 1
+  JOIN q n ON n.book_id = a.book_id AND n.idx = a.idx + 1),
+sc AS (SELECT l, r FROM c WHERE term = (SELECT term FROM s)),
+g AS (SELECT c.term AS word, count(*) AS shared FROM c JOIN sc ON c.l = sc.l AND c.r = sc.r
+  WHERE c.term <> (SELECT term FROM s) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY shared DESC, word) AS INTEGER) AS rank, word, shared
+FROM (SELECT * FROM g ORDER BY shared DESC, word LIMIT 20)"""
+
+CONCORDANCE_SQL = f"""WITH t AS {_POSITIONED},
+s AS (SELECT term FROM {_CONTENT_COUNTS} ORDER BY n DESC, term LIMIT 1),
+m AS (SELECT book_id, pos, token, greatest(CAST(floor((79 - length(token) - 2) / 2) AS INTEGER), 0) AS half
+  FROM t WHERE lower(token) = (SELECT term FROM s)),
+ctx AS (SELECT m.book_id, m.pos,
+  coalesce(string_agg(t.token, ' ' ORDER BY t.pos) FILTER (WHERE t.pos < m.pos), '') AS l,
+  coalesce(string_agg(t.token, ' ' ORDER BY t.pos) FILTER (WHERE t.pos > m.pos), '') AS r
+  FROM m JOIN t ON t.book_id = m.book_id AND t.pos BETWEEN m.pos - 10 AND m.pos + 10 AND t.pos <> m.pos
+  GROUP BY m.book_id, m.pos)
+SELECT m.book_id, m.pos, lpad(right(coalesce(ctx.l, ''), half), half, ' ') || ' ' || m.token || ' '
+  || left(coalesce(ctx.r, ''), half) AS line
+FROM m LEFT JOIN ctx ON ctx.book_id = m.book_id AND ctx.pos = m.pos"""
