@@ -299,3 +299,6 @@ scores AS (SELECT p.book_id, p.sentence_no, l.label, coalesce(k.n_known, 0) AS n
 SELECT book_id, CAST(sentence_no AS BIGINT) AS sentence_no, CAST(n_known AS INTEGER) AS n_known, label FROM (
  SELECT *, row_number() OVER (PARTITION BY book_id, sentence_no ORDER BY score DESC, (label = 'neg') DESC, label) AS rn
  FROM scores) WHERE rn = 1"""
+
+REVIEW_SENTIMENT_ACCURACY_SQL = f"""SELECT split, count(*) AS n, avg((predicted = category)::DOUBLE) AS accuracy
+FROM ({REVIEW_SENTIMENT_TRAINING_SQL}) GROUP BY split"""
