@@ -517,3 +517,35 @@ g AS (SELECT i AS point, CASE WHEN i = 199 THEN hi + 3 * h ELSE (lo - 3 * h) + i
 c AS (SELECT v, count(*) AS c FROM v GROUP BY v)
 SELECT CAST(point AS INTEGER) AS point, x, sum(c * exp(-pow((x - v) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
 FROM g CROSS JOIN c GROUP BY point, x, n, h"""
+
+
+def _qq_sql(m: int = 100) -> str:
+    from statistics import NormalDist
+
+    ps = [(i - 0.5) / m for i in range(1, m + 1)]
+    # The standard normal quantiles at the plotting positions, as a constant table.
+    grid = ", ".join(f"({i + 1}, {p!r}, {NormalDist().inv_cdf(p)!r})" for i, p in enumerate(ps))
+    return f"""WITH q AS (SELECT quantile_cont(t1, [{', '.join(repr(p) for p in ps)}]) AS qs FROM {_DEDUP}
+  WHERE t1 IS NOT NULL)
+SELECT CAST(g.i AS INTEGER) AS i, g.p, g.theoretical, q.qs[g.i] AS sample FROM q, (VALUES {grid}) g(i, p, theoretical)"""
+
+
+SCORE_QQ_NORMAL_SQL = _qq_sql()
+
+
+def _uniform_sql(prefix: str, seed: int) -> str:
+    return key_uniform_sql(f"'{prefix}' || CAST(id AS VARCHAR)", seed)
+
+
+RANDOM_MARKS_TABLE_SQL = f"""WITH d AS {_DEDUP},
+n AS (SELECT count(*) AS n FROM d),
+s AS (SELECT kt, count(*) AS c FROM d WHERE kt IS NOT NULL GROUP BY kt),
+cum AS (SELECT kt, sum(c) OVER (ORDER BY kt) / sum(c) OVER () AS upper, row_number() OVER (ORDER BY kt) AS k,
+  count(*) OVER () AS m FROM s),
+ids AS (SELECT range AS id FROM range((SELECT n FROM n))),
+u AS (SELECT id, {_uniform_sql('u:', 7)} AS u1, {_uniform_sql('a:', 7)} AS u2,
+  {_uniform_sql('b:', 7)} AS u3, {_uniform_sql('k:', 7)} AS u4 FROM ids)
+SELECT u.id, CAST(floor(u.u1 * 11) AS INTEGER) AS u,
+ 6.5 + 1.5 * sqrt(-2.0 * ln(1.0 - u.u2)) * cos(2 * pi() * u.u3) AS g,
+ (SELECT kt FROM cum WHERE u.u4 < cum.upper OR cum.k = cum.m ORDER BY cum.k LIMIT 1) AS kt
+FROM u"""
