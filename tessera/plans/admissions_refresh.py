@@ -2,13 +2,16 @@
 
 Newly arrived applicant records are compared with the stored table by a
 fingerprint of their input columns; only new or changed records are filled and
-scored, and they replace their previous versions. Gaps are filled with the
-column means stored when the table was first built, so a record's scores change
-only when the record does; rebuild the table to refit the means.
+scored. Gaps are filled with the column means stored when the table was first
+built, so a record's scores change only when the record does; rebuild the table
+to refit the means.
 
-Each refresh writes a complete new version ``v=<n>`` next to the previous ones
-and readers take the highest complete version, so a failed refresh leaves the
-table as it was and can simply be re-run.
+The table is partitioned into blocks of consecutive record numbers. A refresh
+reads only the blocks its arrivals fall in, stages the merged rows of the
+blocks that change under ``staging/<refresh_id>``, and then replaces just those
+blocks (dynamic partition overwrite). Running the same refresh id again after a
+failure reuses a complete staging folder, so the table ends as if the refresh
+had run once.
 """
 
 from __future__ import annotations
@@ -22,49 +25,48 @@ from tessera.plans.admissions import fill_applicant_gaps, score_applicants
 from tessera.session import path_exists
 
 FILL_COLUMNS = list(MARK_COLUMNS + ENTRANCE_COLUMNS)
-VERSION_PREFIX = "v="
+BLOCK = "stt_block"
+# Record numbers per stored block.
+BLOCK_SIZE = 100_000
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the table's complete versions (folders with a _SUCCESS marker)."""
+def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _fingerprint(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumn("row_hash", F.xxhash64(*[F.col(c) for c in cols]))
-
-
-def refresh_scored_table(spark: SparkSession, arrivals: DataFrame, table: str) -> DataFrame:
-    """Merge ``arrivals`` (applicant records) into the scored table at ``table``
-    and return the table's new version."""
+def refresh_scored_table(spark: SparkSession, arrivals: DataFrame, table: str, refresh_id: str) -> DataFrame:
+    """Merge ``arrivals`` (applicant records) into the scored table at ``table`` and
+    return the table. ``refresh_id`` names this batch of arrivals."""
+    data, staging, means_path = f"{table}/data", f"{table}/staging/{refresh_id}", f"{table}/fill_means"
     input_cols = arrivals.columns
-    arrivals = _fingerprint(distinct_records(arrivals, "stt"), input_cols)
-    versions = committed_versions(spark, table)
-    if not versions or not path_exists(spark, f"{table}/fill_means/_SUCCESS"):
+    arrivals = distinct_records(arrivals, "stt")
+    arrivals = arrivals.withColumn("row_hash", F.xxhash64(*[F.col(c) for c in input_cols])).withColumn(
+        BLOCK, F.floor(F.col("stt") / F.lit(BLOCK_SIZE)).cast("long"))
+    if not path_exists(spark, f"{means_path}/_SUCCESS"):
         means = column_means(arrivals, FILL_COLUMNS)
         spark.createDataFrame([(c, means[c]) for c in FILL_COLUMNS], "column_name string, mean double") \
-            .write.mode("overwrite").parquet(f"{table}/fill_means")
-        scored = score_applicants(fill_applicant_gaps(arrivals, means))
-        target = f"{table}/{VERSION_PREFIX}{(versions[-1] + 1) if versions else 0}"
-        scored.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    means = {r["column_name"]: r["mean"] for r in spark.read.parquet(f"{table}/fill_means").collect()}
-    current = spark.read.parquet(f"{table}/{VERSION_PREFIX}{versions[-1]}")
-    changed = arrivals.join(current.select("stt", "row_hash"), ["stt", "row_hash"], "left_anti")
-    rescored = score_applicants(fill_applicant_gaps(changed, means))
-    kept = current.join(changed.select("stt"), "stt", "left_anti")
-    merged = kept.unionByName(rescored.select(*current.columns))
-    target = f"{table}/{VERSION_PREFIX}{versions[-1] + 1}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+            .write.mode("overwrite").parquet(means_path)
+    means = {r["column_name"]: r["mean"] for r in spark.read.parquet(means_path).collect()}
+    wrote = False
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        if path_exists(spark, data):
+            blocks = [r[0] for r in arrivals.select(BLOCK).distinct().collect()]
+            current = spark.read.parquet(data).where(F.col(BLOCK).isin(blocks))
+            changed = arrivals.join(current.select("stt", "row_hash"), ["stt", "row_hash"], "left_anti")
+            touched = [r[0] for r in changed.select(BLOCK).distinct().collect()]
+            if not touched:
+                return spark.read.parquet(data)
+            rescored = score_applicants(fill_applicant_gaps(changed, means))
+            kept = current.where(F.col(BLOCK).isin(touched)).join(changed.select("stt"), "stt", "left_anti")
+            merged = kept.unionByName(rescored.select(*kept.columns))
+        else:
+            merged = score_applicants(fill_applicant_gaps(arrivals, means))
+        merged.write.mode("overwrite").parquet(staging)
+        wrote = True
+    staged = spark.read.parquet(staging)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(data)
+    if wrote:
+        _delete(spark, staging)
+    return spark.read.parquet(data)

@@ -46,6 +46,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str)
     bad = batch.withColumn("__date", F.try_to_date(F.col("report_date"), "M/d/yyyy")).where(
         F.col("__date").isNull()).drop("__date")
     bad.write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
+    wrote = False
     if not path_exists(spark, f"{staging}/_SUCCESS"):
         fresh = keyed.where(F.col("report_date").isNotNull()).select(*COLUMNS)
         months = [r[0] for r in fresh.select(F.date_format("report_date", "yyyy-MM")).distinct().collect()]
@@ -56,9 +57,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str)
             fresh = current.unionByName(fresh)
         merged = latest_per_key(fresh).withColumn(MONTH, F.date_format("report_date", "yyyy-MM"))
         merged.write.mode("overwrite").parquet(staging)
+        wrote = True
     staged = spark.read.parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table)
-    _delete(spark, staging)
+    if wrote:
+        _delete(spark, staging)
 
 
 def run_case_upsert(spark: SparkSession, source_dir: str, work: str, schema, file_glob: str | None = None,
