@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.cases import KEY, keyed_reports, latest_per_key
+from tessera.plans.cases import keyed_reports, latest_per_key
 from tessera.session import path_exists
 
 MONTH = "report_month"
