@@ -262,7 +262,9 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("lower_fence", F.col("q1") - F.lit(1.5) * F.col("iqr")).withColumn(
         "upper_fence", F.col("q3") + F.lit(1.5) * F.col("iqr"))
-    joined = vals.join(q.select(*keys, "lower_fence", "upper_fence"), list(keys))
+    from tessera.operators.combine import join_group_table
+
+    joined = join_group_table(vals, q.select(*keys, "lower_fence", "upper_fence"), list(keys), "inner")
     inner = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
     w = joined.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("lower_fence"), v)).alias("whisker_low"),
