@@ -53,7 +53,7 @@ def per_slice(docs: DataFrame, read: Callable[[pa.RecordBatch], pa.RecordBatch],
     """Apply ``read`` to slices of a few megabytes of text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.row_slices(batch, "text", 8 << 20):
+            for part in W.row_slices(batch, "text"):
                 yield read(part)
     return docs.mapInArrow(run, schema)
 
@@ -78,12 +78,29 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     return found["key"].to_numpy(), found["n"].to_numpy()
 
 
-def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of wanted keys in a sorted array, and whether they are there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+class Slots:
+    """Values by key for fast look-up: one place per key, chosen by its bits.
+
+    Of keys that fall on the same place only one is held. The others are not found
+    here, and are looked up in the stored tables like all less frequent ones.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.mask = np.uint64((1 << max(1, int(len(keys)).bit_length() + 1)) - 1)
+        self.keys, self.values = np.zeros(int(self.mask) + 1, np.int64), np.zeros(int(self.mask) + 1)
+        at = self.place(keys)
+        self.keys[at] = keys
+        held = self.keys[at] == keys
+        self.values[at[held]] = values[held]
+
+    def place(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) & self.mask).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' values (0 where not held), and whether they are held."""
+        at = self.place(keys)
+        there = self.keys[at] == keys
+        return np.where(there, self.values[at], 0.0), there
 
 
 def discounts(seen: dict[int, int]) -> np.ndarray:
@@ -105,9 +122,10 @@ def discounts(seen: dict[int, int]) -> np.ndarray:
 class KatzModel:
     """What every task needs of the model; its size does not grow with the corpus."""
 
-    keys: np.ndarray          # frequent words in order of their key
-    counts: np.ndarray
-    classes: np.ndarray       # their classes
+    keys: np.ndarray          # words with a class of their own, in order of their key
+    classes: np.ndarray
+    weight: np.ndarray        # training tokens of each class
+    words: Slots              # log10(2 * count + 1) of frequent words of the rare class
     train_tokens: int
     distinct: int
     rare_tokens: int          # training tokens and distinct words of the rare class
@@ -117,13 +135,13 @@ class KatzModel:
     factor: np.ndarray        # discount by count
     backoff: np.ndarray       # backoff weight of each history
     scale: np.ndarray         # makes histories that have seen every class sum to one
-    pairs: np.ndarray | None = None
-    pair_gain: np.ndarray | None = None
+    pairs: Slots | None = None  # gain of frequent pairs
 
     def class_of(self, keys: np.ndarray) -> np.ndarray:
-        at, there = lookup(self.keys, keys)
-        found = np.where(there, self.classes[at], RARE) if len(self.classes) else np.full(len(keys), RARE)
-        return np.where(keys == END_KEY, END, found).astype(np.int64)
+        if not len(self.keys):
+            return np.where(keys == END_KEY, END, RARE)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(keys == END_KEY, END, np.where(self.keys[at] == keys, self.classes[at], RARE))
 
     def pairs_of(self, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Codes of (history class, class) for all tokens; a text starts after an end."""
@@ -137,7 +155,7 @@ class KatzModel:
         return kept / self.history[pair >> 32] * self.scale[pair >> 32]
 
     def backed_off(self, pair: np.ndarray) -> np.ndarray:
-        return np.maximum(self.backoff[pair >> 32] * self.single[pair & 0xFFFFFFFF], 1e-300)
+        return np.maximum(self.backoff[pair >> 32], 1e-300) * self.single[pair & 0xFFFFFFFF]
 
     def gain(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
         """What having seen a pair n times adds to its backed-off log probability."""
@@ -159,15 +177,16 @@ def fit(docs: DataFrame, vocabulary: int = VOCABULARY, frequent: int = FREQUENT)
     keys, counts = most_frequent(words, frequent)
     ranked = np.lexsort((keys, -counts))
     ranked = ranked[keys[ranked] != END_KEY][:vocabulary]
+    own = np.sort(ranked)
     classes = np.zeros(len(keys), np.int64)
     classes[ranked] = np.arange(len(ranked)) + 2
-    classes[keys == END_KEY] = END
+    rare = (classes == RARE) & (keys != END_KEY)
     weight = np.zeros(len(ranked) + 2)
     weight[2:] = counts[ranked]
     weight[END] = counts[keys == END_KEY].sum()
     weight[RARE] = total["n"] - weight.sum()
     single = (weight + 0.5) / (weight + 0.5).sum()
-    model = KatzModel(keys, counts, classes, total["n"], total["v"], int(weight[RARE]), total["v"] - len(ranked) - int(total["v"] > 0),
+    model = KatzModel(keys[own], classes[own], weight, Slots(keys[rare], np.log10(2.0 * counts[rare] + 1)), total["n"], total["v"], int(weight[RARE]), total["v"] - len(ranked) - int(total["v"] > 0),
                       single, np.ones(len(weight)), np.ones(DISCOUNTED + 1), np.ones(len(weight)), np.ones(len(weight)))
 
     pairs = store(2, lambda part: counted(model.pairs_of(*tokens(part))))
@@ -192,8 +211,8 @@ def fit(docs: DataFrame, vocabulary: int = VOCABULARY, frequent: int = FREQUENT)
     full = ~everything & (kept >= n)
     model.scale[h[full]] = n[full] / (n[full] + 0.5)
     model.backoff[h[full]] = 0.5 / (n[full] + 0.5) / np.maximum(1 - p[full], 1e-12)
-    model.pairs, times = most_frequent(pairs, frequent)
-    model.pair_gain = model.gain(model.pairs, times)
+    common, times = most_frequent(pairs, frequent)
+    model.pairs = Slots(common, model.gain(common, times))
     return model, words, pairs
 
 
@@ -203,45 +222,40 @@ def score_texts(docs: DataFrame, model: KatzModel, words: DataFrame, pairs: Data
     unseen_rare = np.log10(0.5 / (model.rare_tokens + 0.5 * (model.rare_words + 1)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def split(part: pa.RecordBatch):
+    def score(part: pa.RecordBatch) -> pa.RecordBatch:
         m = shared.value
         keys, first = tokens(part)
-        at, known = lookup(m.keys, keys)
-        gain = np.where(known, np.log10(2.0 * m.counts[at] + 1), 0.0) if len(m.keys) else np.zeros(len(keys))
         pair = m.pairs_of(keys, first)
-        place, common = lookup(m.pairs, pair)
-        return keys, first, known, gain, pair, place, common
-
-    def here(part: pa.RecordBatch) -> pa.RecordBatch:
-        m = shared.value
-        keys, first, known, gain, pair, place, common = split(part)
-        rare = (pair & 0xFFFFFFFF) == RARE
-        score = np.log10(m.backed_off(pair)) + np.where(rare, unseen_rare + gain, 0.0)
-        if len(m.pairs):
-            score += np.where(common, m.pair_gain[place], 0.0)
-        add = lambda x: pa.array(np.add.reduceat(x, first[:-1]) if len(first) > 1 else x[:0])
+        own = pair & 0xFFFFFFFF
+        gain, known = np.log10(2.0 * m.weight + 1)[own], (m.weight > 0)[own]
+        rare = np.flatnonzero(own == RARE)
+        gain[rare], known[rare] = m.words.find(keys[rare])
+        pair_gain, common = m.pairs.find(pair)
+        total = np.log10(np.maximum(m.backoff, 1e-300))[pair >> 32] + np.log10(m.single)[own] + pair_gain
+        total[rare] += unseen_rare + gain[rare]
+        rare = rare[~known[rare]]
+        row = np.repeat(np.arange(part.num_rows), np.diff(first))
+        open_row, open_keys = np.concatenate([row[rare], row[~common]]), np.concatenate([keys[rare], pair[~common]])
+        order = np.argsort(open_row, kind="stable")
+        ends = np.searchsorted(open_row[order], np.arange(part.num_rows + 1)).astype(np.int32)
+        add = lambda x: pa.array(np.add.reduceat(x, first[:-1]))
         return pa.RecordBatch.from_arrays(
-            [part.column("row"), pa.array(np.diff(first)), add(known.astype(np.int64)), add(gain + unseen), add(score)],
-            ["row", "n_tokens", "known", "base", "own"])
-
-    def elsewhere(part: pa.RecordBatch) -> pa.RecordBatch:
-        keys, first, known, _, pair, _, common = split(part)
-        row = np.repeat(part.column("row").to_numpy(), np.diff(first))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([row[~known], row[~common]])),
-                                           pa.array(np.concatenate([keys[~known], pair[~common]]))], ["row", "key"])
+            [part.column("row"), pa.array(np.diff(first)), add(known.astype(np.int64)), add(gain + unseen), add(total),
+             pa.ListArray.from_arrays(ends, pa.array(open_keys[order]))],
+            ["row", "n_tokens", "known", "base", "own", "open"])
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             pair, n = part.column("key").to_numpy(), part.column("n").to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(shared.value.gain(pair, n))], ["key", "gain"])
 
-    texts = docs.select("row", "text")
     table = words.select("key", F.log10(F.col("n") * 2 + 1).alias("gain")).unionByName(pairs.mapInArrow(gains, "key long, gain double"))
     is_word = F.col("key") < 0
-    more = per_slice(texts, elsewhere, "row long, key long").join(table, "key").groupBy("row").agg(
+    own = per_slice(docs.select("row", "text"), score,
+                    "row long, n_tokens long, known long, base double, own double, open array<long>").checkpoint()
+    more = own.select("row", F.explode("open").alias("key")).join(table, "key").groupBy("row").agg(
         F.count(F.when(is_word, 1)).alias("more_known"), F.coalesce(F.sum(F.when(is_word, F.col("gain"))), F.lit(0.0)).alias("more_base"),
         F.sum("gain").alias("more"))
-    own = per_slice(texts, here, "row long, n_tokens long, known long, base double, own double")
     zero = lambda c: F.coalesce(c, F.lit(0))
     return own.join(more, "row", "left").select(
         "row", "n_tokens", (F.col("known") + zero("more_known")).alias("n_known"), (F.col("base") + zero("more_base")).alias("base_score"),

@@ -20,11 +20,11 @@ sets; rows with a null id are left out. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +98,8 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def least_matches(threshold: float, miss: float = MISS) -> list[int]:
+@functools.cache
+def least_matches(threshold: float, miss: float = MISS) -> tuple[int, ...]:
     """For each number of compared values, the fewest matches at which the posterior chance of
     similarity >= ``threshold`` (uniform prior) is still ``miss`` or more."""
     out = []
@@ -108,7 +109,7 @@ def least_matches(threshold: float, miss: float = MISS) -> list[int]:
             m += 1
             below += math.comb(n + 1, m) * threshold ** m * (1 - threshold) ** (n + 1 - m)
         out.append(m)
-    return out
+    return tuple(out)
 
 
 def survivors(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,34 +156,74 @@ def spanning_forest(n: int, a: np.ndarray, b: np.ndarray, weight: np.ndarray) ->
     return np.concatenate(kept_a or [np.zeros(0, int)]), np.concatenate(kept_b or [np.zeros(0, int)])
 
 
+def pair_survivors(signatures: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float):
+    """As survivors(), for given pairs of places."""
+    least = least_matches(threshold)
+    matches = np.zeros(len(a), np.uint8)
+    for n in range(0, signatures.shape[1], BATCH):
+        matches += (signatures[a, n:n + BATCH] == signatures[b, n:n + BATCH]).sum(axis=1, dtype=np.uint8)
+        alive = matches >= least[min(n + BATCH, signatures.shape[1])]
+        a, b, matches = a[alive], b[alive], matches[alive]
+    return a, b, matches
+
+
+def pairs_within(first: np.ndarray, chosen: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of places inside each chosen run (n+1 bounds), in parts of about ``most``."""
+    after = (np.repeat(first[1:], np.diff(first)) - np.arange(first[0], first[-1]) - 1) * np.repeat(chosen, np.diff(first))
+    total = np.concatenate([[0], np.cumsum(after)])
+    start = 0
+    while start < len(after):
+        stop = max(start + 1, int(np.searchsorted(total, total[start] + most, side="right")) - 1)
+        a = np.repeat(np.arange(start, stop), after[start:stop])
+        yield first[0] + a, first[0] + a + 1 + np.arange(len(a)) - (total[a] - total[start])
+        start = stop
+
+
 def candidate_pairs(signed: DataFrame, threshold: float, forest: bool) -> DataFrame:
     """Surviving pairs (a, b) of documents (doc_id, component, bands, signature) of different components.
 
-    With ``forest``, only a spanning forest of each bucket.
+    With ``forest``, only a spanning forest of each bucket. Signatures go only to buckets with two components or more.
     """
-    keys = signed.select("component", F.explode("bands").alias("band"))
+    keys = signed.select("doc_id", "component", F.explode("bands").alias("band"))
     full = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
     full = full.where("x <> y").select("band", F.ceil(F.col("n") / LOT).cast("int").alias("lots"))
-    met = (
-        signed.select("doc_id", "component", "signature", F.explode("bands").alias("band")).join(full, "band")
-        .withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.col("lots")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
-        .select("band", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"), "lot", "doc_id", "component", "signature")
+    places = keys.select("doc_id", "band").join(full, "band").groupBy("doc_id").agg(F.collect_list(F.struct("band", "lots")).alias("places"))
+    lot = F.pmod(F.xxhash64("doc_id"), F.col("place.lots")).cast("int")
+    buckets = (
+        signed.select("doc_id", "component", "signature").join(places, "doc_id")
+        .select("doc_id", "component", "signature", F.explode("places").alias("place")).withColumn("lot", lot)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("place.lots") - 1)))
+        .groupBy("place.band", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"))
+        .agg(F.collect_list(F.struct("lot", "doc_id", "component", "signature")).alias("members"))
+        .select("low", "high", "members")
     )
 
-    def compare(key, rows: pd.DataFrame) -> pd.DataFrame:
-        ids, group, lot = (rows[c].to_numpy() for c in ("doc_id", "component", "lot"))
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(len(rows), -1)
-        first, second = np.flatnonzero(lot == key[1]), np.flatnonzero(lot == key[2])
-        a, b, matches = survivors(signatures[first], signatures[second], threshold)
-        a, b = first[a], second[b]
-        fresh = (group[a] != group[b]) & ((a < b) | (key[1] != key[2]))
-        a, b, matches = a[fresh], b[fresh], matches[fresh]
-        if forest:
-            a, b = spanning_forest(len(ids), a, b, matches)
-        return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
-
-    return met.groupBy("band", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column("members").flatten()
+            lot, ids, group = (members.field(c).to_numpy() for c in ("lot", "doc_id", "component"))
+            raw, _ = W.text_buffer(members.field("signature"))
+            signatures = raw.view(np.uint16).reshape(len(ids), -1)
+            first = np.concatenate([[0], np.cumsum(batch.column("members").value_lengths().to_numpy())])
+            low, high = batch.column("low").to_numpy(), batch.column("high").to_numpy()
+            found = []
+            small = (np.diff(first) <= 64) & (low == high)
+            for a, b in pairs_within(first, small):
+                near = group[a] != group[b]
+                found.append(pair_survivors(signatures, a[near], b[near], threshold))
+            for k in np.flatnonzero(~small):
+                at = np.arange(first[k], first[k + 1])
+                left, right = at[lot[at] == low[k]], at[lot[at] == high[k]]
+                a, b, matches = survivors(signatures[left], signatures[right], threshold)
+                a, b = left[a], right[b]
+                fresh = (group[a] != group[b]) & ((a < b) | (low[k] != high[k]))
+                found.append((a[fresh], b[fresh], matches[fresh]))
+            a, b, matches = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 3
+            if forest:
+                a, b = spanning_forest(len(ids), a, b, matches)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], ["a", "b"])
+
+    return buckets.mapInArrow(compare, "a long, b long").distinct()
 
 
 def read_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:

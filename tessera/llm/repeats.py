@@ -3,7 +3,7 @@
 A passage is a string of ``length`` bytes. Comparing all of them would move the whole
 corpus many times, so each passage is led by its anchor, the place in it where a hash
 of 32 bytes is smallest. Equal passages have equal anchors. Passages with the same
-anchor are taken 64 at a time: they share a core of length - 63 bytes, and a core that
+anchor are taken 128 at a time: they share a core of length - 127 bytes, and a core that
 occurs once rules them all out.
 
 For cores that recur, the bytes around them decide. Within a core's group, the bytes
@@ -31,12 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import words as W
-from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 LENGTH = 400
 GRAM = 32    # bytes hashed to choose an anchor
-BLOCK = 64   # passages sharing a core
+BLOCK = 128  # passages sharing a core
 LOT = 2048   # different surroundings of one core sorted in one task
 
 
@@ -89,7 +88,7 @@ def with_surroundings(docs: DataFrame, places: DataFrame, length: int) -> DataFr
             for part in W.row_slices(batch, "text"):
                 out = []
                 for row, text, found in zip(*(part.column(c).to_pylist() for c in ("row", "text", "found"))):
-                    raw = text.encode()
+                    raw = (text or "").encode()
                     out += [(row, f["at"], f["core"], raw[max(0, f["at"] - BLOCK + 1):f["at"]],
                              raw[f["at"] + size:f["at"] + length]) for f in found]
                 yield pa.RecordBatch.from_arrays(
@@ -168,14 +167,17 @@ def shared_ranges(kinds: DataFrame, lot: int = LOT) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Byte spans of documents (row, text) covered by passages that also start elsewhere:
-    row, spans (start, end), possibly overlapping."""
-    found = find_cores(docs, length)
+    """Byte spans of documents (row, text, ...) covered by passages that also start elsewhere:
+    row, spans (start, end), possibly overlapping.
+
+    All steps form one plan, in which Spark shuffles the texts once and uses them again.
+    """
+    found = find_cores(docs.select("row", "text"), length)
     again = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
     places = with_surroundings(docs, found.join(again, "core"), length).withColumn("kind", F.xxhash64("core", "before", "after"))
     kinds = places.groupBy("kind").agg(F.first("core").alias("core"), F.first("before").alias("before"),
                                        F.first("after").alias("after"), F.count(F.lit(1)).alias("n"))
-    ranges = shared_ranges(kinds.checkpoint())
+    ranges = shared_ranges(kinds)
     return places.select("row", "at", "kind").join(ranges, "kind").groupBy("row").agg(F.collect_set(F.struct(
         (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + length).alias("end"))).alias("spans"))
 
@@ -200,10 +202,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                                                  ["doc_id", "n_bytes", "removed", "remaining"])
 
-    checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    spans = repeated_spans(texts.where("text is not null").select("row", "text"), length)
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+
+    return texts.join(repeated_spans(texts, length), "row", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, removed array<array<int>>, remaining binary")
 
 
