@@ -10,8 +10,9 @@ the full shingle sets.
 Documents with equal sets are one row from the start, so a group of exact copies of
 any size costs nothing. For the others, only connected groups are asked for, so the
 pairs most likely to link are verified first, as a spanning forest of each bucket.
-In a second pass, all survivors between different groups follow. Large buckets are
-cut into lots that meet two by two.
+In a second pass, all survivors between different groups are verified inside their
+bucket, to which the full sets are sent. Large buckets are cut into lots that meet two
+by two, and a task returns a forest, never all pairs.
 
 Null and empty texts, and those of white space only, have an empty set and link with
 nothing. A text of fewer than five words is one shingle. Repeated rows are equal
@@ -179,10 +180,17 @@ def pairs_within(first: np.ndarray, chosen: np.ndarray, most: int = 1 << 18) ->
         start = stop
 
 
-def candidate_pairs(signed: DataFrame, threshold: float, forest: bool) -> DataFrame:
-    """Surviving pairs (a, b) of documents (doc_id, component, bands, signature) of different components.
+def similar(a: frozenset, b: frozenset, percent: int) -> bool:
+    """Whether 100 * intersection >= percent * union."""
+    shared = len(a & b)
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
 
-    With ``forest``, only a spanning forest of each bucket. Signatures go only to buckets with two components or more.
+
+def bucket_forest(signed: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """Pairs (a, b) of documents (doc_id, component, bands, signature, shingles) of different components.
+
+    They are a spanning forest of each bucket's surviving pairs; if ``exact``, of those that the full sets confirm.
+    Signatures and sets go only to buckets with two components or more.
     """
     keys = signed.select("doc_id", "component", F.explode("bands").alias("band"))
     full = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
@@ -190,11 +198,11 @@ def candidate_pairs(signed: DataFrame, threshold: float, forest: bool) -> DataFr
     places = keys.select("doc_id", "band").join(full, "band").groupBy("doc_id").agg(F.collect_list(F.struct("band", "lots")).alias("places"))
     lot = F.pmod(F.xxhash64("doc_id"), F.col("place.lots")).cast("int")
     buckets = (
-        signed.select("doc_id", "component", "signature").join(places, "doc_id")
-        .select("doc_id", "component", "signature", F.explode("places").alias("place")).withColumn("lot", lot)
+        signed.select("doc_id", "component", "signature", "shingles").join(places, "doc_id")
+        .select("doc_id", "component", "signature", "shingles", F.explode("places").alias("place")).withColumn("lot", lot)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("place.lots") - 1)))
         .groupBy("place.band", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"))
-        .agg(F.collect_list(F.struct("lot", "doc_id", "component", "signature")).alias("members"))
+        .agg(F.collect_list(F.struct("lot", "doc_id", "component", "signature", "shingles")).alias("members"))
         .select("low", "high", "members")
     )
 
@@ -210,17 +218,20 @@ def candidate_pairs(signed: DataFrame, threshold: float, forest: bool) -> DataFr
             small = (np.diff(first) <= 64) & (low == high)
             for a, b in pairs_within(first, small):
                 near = group[a] != group[b]
-                found.append(pair_survivors(signatures, a[near], b[near], threshold))
+                found.append(pair_survivors(signatures, a[near], b[near], percent / 100))
             for k in np.flatnonzero(~small):
                 at = np.arange(first[k], first[k + 1])
                 left, right = at[lot[at] == low[k]], at[lot[at] == high[k]]
-                a, b, matches = survivors(signatures[left], signatures[right], threshold)
+                a, b, matches = survivors(signatures[left], signatures[right], percent / 100)
                 a, b = left[a], right[b]
                 fresh = (group[a] != group[b]) & ((a < b) | (low[k] != high[k]))
                 found.append((a[fresh], b[fresh], matches[fresh]))
             a, b, matches = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 3
-            if forest:
-                a, b = spanning_forest(len(ids), a, b, matches)
+            if exact:
+                sets = {k: frozenset(members.field("shingles")[k].as_py()) for k in np.unique(np.concatenate([a, b])).tolist()}
+                near = np.array([similar(sets[x], sets[y], percent) for x, y in zip(a.tolist(), b.tolist())], bool)
+                a, b, matches = a[near], b[near], matches[near]
+            a, b = spanning_forest(len(ids), a, b, matches)
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], ["a", "b"])
 
     return buckets.mapInArrow(compare, "a long, b long").distinct()
@@ -256,14 +267,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     filled = signed.where("n_shingles > 0")
     classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     distinct = filled.join(classes.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi").select(
-        "doc_id", F.col("doc_id").alias("component"), "bands", "signature").dropDuplicates(["doc_id"])
-    likely = candidate_pairs(distinct, percent / 100, forest=True).checkpoint()
+        "doc_id", F.col("doc_id").alias("component"), "bands", "signature", F.lit(None).cast("array<long>").alias("shingles")).dropDuplicates(["doc_id"])
+    likely = bucket_forest(distinct, percent, exact=False).checkpoint()
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     sets = read_sets(docs, wanted).dropDuplicates(["doc_id"]).checkpoint()
     links = verified(likely, sets, percent).checkpoint()
-    grouped = distinct.drop("component").join(wanted, "doc_id", "left_semi").join(
+    grouped = distinct.drop("component", "shingles").join(sets, "doc_id").join(
         components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    rest = verified(candidate_pairs(grouped, percent / 100, forest=False), sets, percent)
+    rest = bucket_forest(grouped, percent, exact=True)
     groups = components(links.unionByName(rest).checkpoint()).withColumnRenamed("node", "first_id")
     named = classes.join(groups, "first_id", "left").select(*same_set, F.coalesce("component", "first_id").alias("component_id"))
     return signed.select("doc_id", *same_set).join(named, same_set, "left").select(
