@@ -32,14 +32,14 @@ SAMPLE = 20_000
 WORD_SLOTS = 1 << 20
 TELLING = 8.0  # a word gets a weight if its share of clean documents is so many deviations off the average
 STEMS = (4, 5)  # a word's first bytes are features too: they stand for its inflected forms
-SURFACE = 11  # measures of a text's surface, see surface()
+SURFACE = 10  # measures of a text's surface, see surface()
 CUTS = 8      # each measure is coded as one of so many ranges
 
 
 def surface(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, first_word: np.ndarray,
             hashes: np.ndarray) -> np.ndarray:
-    """Shares of each text: capitals, digits, symbols, bars, exclamation marks, line ends, non-ASCII bytes, distinct
-    words, words equal to the one before; then word length and size."""
+    """Shares of each text: capitals, digits, symbols, bars, exclamation marks, line ends, non-ASCII bytes, words
+    equal to the one before; then word length and size."""
     upper = (data >= 65) & (data <= 90)
     letter = upper | ((data >= 97) & (data <= 122)) | (data >= 128)
     digit = (data >= 48) & (data <= 57)
@@ -51,19 +51,18 @@ def surface(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.
 
     counts = np.diff(first_word)
     doc = np.repeat(np.arange(len(counts)), counts)
-    order = np.lexsort((hashes, doc))
-    new = np.ones(len(order), bool)
-    new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (doc[order][1:] != doc[order][:-1])
-    distinct = np.bincount(doc[order][new], minlength=len(counts))
     length = np.bincount(doc, ends - starts, minlength=len(counts))
     again = np.bincount(doc[1:][(hashes[1:] == hashes[:-1]) & (doc[1:] == doc[:-1])], minlength=len(counts))
     return np.column_stack([
         share(upper), share(digit), share(~plain), share(data == 124), share(data == 33), share(data == 10), share(data >= 128),
-        distinct / np.maximum(counts, 1), again / np.maximum(counts, 1), length / np.maximum(counts, 1) / 20, np.log1p(counts) / 12])
+        again / np.maximum(counts, 1), length / np.maximum(counts, 1) / 20, np.log1p(counts) / 12])
 
 
-def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Feature slots of each text, one after the other, and where each text's begin (n+1 values)."""
+def features(batch: pa.RecordBatch, weighted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Feature slots of each text, one after the other, and where each text's begin (n+1 values).
+
+    With ``weighted``, words in slots without a weight are left out.
+    """
     data, offsets = W.text_buffer(batch.column("text"))
     starts, ends, first = W.word_bounds(data, offsets, _NOT_WORD)
     hashes = W.word_hashes(data, starts, ends)
@@ -72,7 +71,9 @@ def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(first)
     doc = np.repeat(np.arange(len(counts)), counts)
     stems = [W.word_hashes(data, starts, np.minimum(starts + n, ends)) + np.uint64(n) for n in STEMS]
-    pairs = np.unique(np.concatenate([doc * WORD_SLOTS + (h % np.uint64(WORD_SLOTS)).astype(np.int64) for h in (hashes, *stems)]))
+    slots = [(h & np.uint64(WORD_SLOTS - 1)).astype(np.int64) for h in (hashes, *stems)]
+    told = [slice(None) if weighted is None else weighted[slot] for slot in slots]
+    pairs = np.unique(np.concatenate([doc[t] * WORD_SLOTS + slot[t] for slot, t in zip(slots, told)]))
     doc = np.concatenate([pairs // WORD_SLOTS, np.repeat(np.arange(len(counts)), SURFACE)])
     slot = np.concatenate([pairs % WORD_SLOTS, coded.ravel()])
     order = np.argsort(doc, kind="stable")
@@ -110,11 +111,11 @@ class QualityModel:
     """Weights of the text classifier and the share of clean documents it was trained on."""
 
     def __init__(self, weights: np.ndarray, base: float):
-        self.weights, self.base = weights.astype(np.float32), base
+        self.weights, self.weighted, self.base = weights.astype(np.float32), weights != 0, base
 
     def evidence(self, batch: pa.RecordBatch) -> np.ndarray:
         """Log odds of each text being clean, less the log odds of the training documents."""
-        slots, first = features(batch)
+        slots, first = features(batch, self.weighted)
         total = np.concatenate([[0.0], np.cumsum(self.weights[slots], dtype=np.float64)])
         odds = total[first[1:]] - total[first[:-1]] + float(self.weights[-1]) - np.log(self.base / (1 - self.base))
         data, offsets = W.text_buffer(batch.column("text"))
