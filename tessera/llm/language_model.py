@@ -87,7 +87,7 @@ class Slots:
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.mask = np.uint64((1 << max(1, int(len(keys)).bit_length() + 1)) - 1)
-        self.keys, self.values = np.zeros(int(self.mask) + 1, np.int64), np.zeros(int(self.mask) + 1)
+        self.keys, self.values = np.full(int(self.mask) + 1, np.iinfo(np.int64).max), np.zeros(int(self.mask) + 1)
         at = self.place(keys)
         self.keys[at] = keys
         held = self.keys[at] == keys
@@ -173,7 +173,8 @@ def fit(docs: DataFrame, vocabulary: int = VOCABULARY, frequent: int = FREQUENT)
         return spark.read.schema("key long, n long").parquet(path)
 
     words = store(1, lambda part: counted(tokens(part)[0]))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v"),
+                      F.coalesce(F.sum(F.when(F.col("key") == END_KEY, F.col("n"))), F.lit(0)).alias("ends")).first()
     keys, counts = most_frequent(words, frequent)
     ranked = np.lexsort((keys, -counts))
     ranked = ranked[keys[ranked] != END_KEY][:vocabulary]
@@ -183,7 +184,7 @@ def fit(docs: DataFrame, vocabulary: int = VOCABULARY, frequent: int = FREQUENT)
     rare = (classes == RARE) & (keys != END_KEY)
     weight = np.zeros(len(ranked) + 2)
     weight[2:] = counts[ranked]
-    weight[END] = counts[keys == END_KEY].sum()
+    weight[END] = total["ends"]
     weight[RARE] = total["n"] - weight.sum()
     single = (weight + 0.5) / (weight + 0.5).sum()
     model = KatzModel(keys[own], classes[own], weight, Slots(keys[rare], np.log10(2.0 * counts[rare] + 1)), total["n"], total["v"], int(weight[RARE]), total["v"] - len(ranked) - int(total["v"] > 0),

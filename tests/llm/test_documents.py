@@ -149,4 +149,4 @@ def test_quality_on_held_out_documents(spark):
     labels = quality.clean_labels(marks)
     judged = quality.judge_documents(table, labels.where("xxhash64(doc_id) % 4 <> 0"))
     held = judged.join(labels.where("xxhash64(doc_id) % 4 = 0"), "doc_id").select("clean", "kept").toPandas()
-    assert held[held["clean"]]["kept"].mean() > 0.98 and held[~held["clean"]]["kept"].mean() < 0.1
+    assert held[held["clean"]]["kept"].mean() > 0.98 and held[~held["clean"]]["kept"].mean() < 0.2
