@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 from pyspark.sql.types import DoubleType, FloatType
 
 
@@ -61,7 +62,9 @@ def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
         ).alias("kv")
     ).select("kv.name", "kv.value").where(F.col("value").isNotNull())
     counts = stacked.groupBy("name", "value").count()
-    w = Window.partitionBy("name").orderBy(F.col("count").desc(), F.col("value").asc())
+    numeric = [c for c in cols if isinstance(df.schema[c].dataType, NumericType)]
+    number = F.when(F.col("name").isin(numeric), F.col("value").try_cast("double"))
+    w = Window.partitionBy("name").orderBy(F.col("count").desc(), number.asc(), F.col("value").asc())
     top = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").collect()
     found = {r["name"]: r["value"] for r in top}
     out: dict[str, object] = {}

@@ -232,3 +232,8 @@ def test_pulse_sheet_load_and_cleanup(spark):
     assert out[(2, "f", "06-12")].firstname == "mile"
     assert out[(7, "m", "00-06")].pulse == 80.0 and out[(7, "m", "12-18")].pulse == 80.0
     assert (2, "m", "00-06") not in out
+
+
+def test_mode_ties_compare_numbers_as_numbers(spark):
+    df = spark.createDataFrame([(10, "10"), (9, "9")], "n long, t string")
+    assert column_modes(df, ["n", "t"]) == {"n": 9, "t": "10"}
