@@ -80,16 +80,26 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHIT
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of each word, equal for equal words wherever they stand; A-Z count as a-z."""
+def running_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Sums over the first 0, 1, ... bytes from which span_hashes() takes the hash of any span."""
     codes = _BYTE_CODES[_LOWER[data] if lower else data]
     codes *= powers(_BASE, len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes, out=total[1:])
-    value = (total[ends] - total[starts]) * powers(_INVERSE, len(data) + 1)[starts]
+    return total
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, equal for equal bytes wherever they stand."""
+    value = (sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts]
     return mix64(value + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word, equal for equal words wherever they stand; A-Z count as a-z."""
+    return span_hashes(running_sums(data, lower), starts, ends)
+
+
 def shingle_hashes(words: np.ndarray, first_word: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words inside one text, and each text's first run (n+1 values).
 
