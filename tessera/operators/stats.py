@@ -274,25 +274,13 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     return q.join(w, list(keys))
 
 
-def value_counts_by(df: DataFrame, value: str, by: str, by_levels: Sequence | None = None) -> DataFrame:
-    """Count per (value, level of ``by``), zero-filled for every distinct value and
-    level: a pivot on the levels followed by an unpivot, with no cross product."""
-    data = df.where(F.col(value).isNotNull() & F.col(by).isNotNull())
-    if by_levels is None:
-        found = [r[0] for r in data.select(by).distinct().limit(LEVEL_LIMIT + 1).collect()]
-        if len(found) > LEVEL_LIMIT:
-            raise ValueError(f"{by} has more than {LEVEL_LIMIT} levels to spread as columns")
-        levels = sorted(found)
-    else:
-        levels = list(by_levels)
-    if not levels:
-        return data.select(F.col(value).alias("value"), F.col(by), F.lit(0).cast("long").alias("n")).limit(0)
-    wide = data.groupBy(value).pivot(by, list(levels)).agg(F.count(F.lit(1)))
-    return wide.select(
-        F.col(value).alias("value"),
-        F.explode(F.array(*[F.struct(F.lit(lv).alias(by), F.coalesce(F.col(f"`{lv}`"), F.lit(0)).cast("long")
-                                     .alias("n")) for lv in levels])).alias("s"),
-    ).select("value", f"s.{by}", "s.n")
+def value_counts_by(df: DataFrame, value: str, by: str) -> DataFrame:
+    """Count per (value, level of ``by``), with a row for every distinct value beside every distinct level."""
+    pairs = df.groupBy(F.col(value).alias("value"), F.col(by).alias("level")).agg(F.count(F.lit(1)).alias("n"))
+    values = df.select(F.col(value).alias("value")).where("value is not null").distinct()
+    levels = df.select(F.col(by).alias("level")).where("level is not null").distinct()
+    return values.join(levels).join(pairs, ["value", "level"], "left").select(
+        "value", F.col("level").alias(by), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def group_rate(df: DataFrame, outcome: str, keys: Sequence[str], z: float = 1.96) -> DataFrame:

@@ -101,22 +101,16 @@ def applicant_row_means(spark: SparkSession, root: str) -> DataFrame:
     return applicant_records(spark, root).select("stt", (total / F.lit(8.0)).alias("row_mean"))
 
 
-def applicant_one_hot(spark: SparkSession, root: str) -> DataFrame:
-    """One 0/1 column per observed level of sex and region; null gives all zeros.
+# Sexes and regions that get an indicator column.
+INDICATOR_LEVELS = {"gt": ("F", "M"), "kv": ("1", "2", "2NT")}
 
-    The level lists come from one small distinct-values job (the output schema
-    depends on the data)."""
+
+def applicant_one_hot(spark: SparkSession, root: str, levels: dict[str, tuple[str, ...]] = INDICATOR_LEVELS) -> DataFrame:
+    """One 0/1 column per level of sex and region; null and other values give all zeros."""
     recs = applicant_records(spark, root)
-    levels = {}
-    for var in ("gt", "kv"):
-        found = [r[0] for r in recs.where(F.col(var).isNotNull()).select(var).distinct()
-                 .limit(stats.LEVEL_LIMIT + 1).collect()]
-        if len(found) > stats.LEVEL_LIMIT:
-            raise ValueError(f"{var} has more than {stats.LEVEL_LIMIT} levels")
-        levels[var] = sorted(found)
     cols = [F.col("stt")]
-    for var in ("gt", "kv"):
-        for lv in levels[var]:
+    for var, own in levels.items():
+        for lv in own:
             cols.append(F.coalesce((F.col(var) == F.lit(lv)).cast("int"), F.lit(0)).alias(f"{var}_{lv}"))
     return recs.select(*cols)
 
@@ -474,8 +468,8 @@ FROM {_DEDUP} WHERE kt IS NOT NULL AND t1 IS NOT NULL AND dh1 IS NOT NULL GROUP
 
 SCORE_QQ_NORMAL_SQL = None  # normal quantiles have no DuckDB function; checked in tests instead
 
-GRADE_COUNT_SERIES_SQL = f"""WITH d AS (SELECT * FROM {_DEDUP} WHERE t1 IS NOT NULL AND gt IS NOT NULL),
-v AS (SELECT DISTINCT t1 FROM d), g AS (SELECT DISTINCT gt FROM d),
+GRADE_COUNT_SERIES_SQL = f"""WITH d AS (SELECT * FROM {_DEDUP}),
+v AS (SELECT DISTINCT t1 FROM d WHERE t1 IS NOT NULL), g AS (SELECT DISTINCT gt FROM d WHERE gt IS NOT NULL),
 c AS (SELECT t1, gt, count(*) AS n FROM d GROUP BY 1, 2)
 SELECT v.t1::DOUBLE AS value, g.gt, coalesce(c.n, 0)::BIGINT AS n
 FROM v CROSS JOIN g LEFT JOIN c ON c.t1 = v.t1 AND c.gt = g.gt"""

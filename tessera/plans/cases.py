@@ -169,7 +169,8 @@ def case_reports_csv_export(spark: SparkSession, root: str, target: str | None =
     # Nulls are written as \N so that they stay distinct from empty text and from
     # the text "NA"; quotes are doubled; timestamps keep microseconds.
     options = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-               "nullValue": "\\N", "escape": '"', "multiLine": "true"}
+               "nullValue": "\\N", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     df.write.mode("overwrite").options(**options).csv(target)
     return spark.read.schema(df.schema).options(**options).csv(target)
 
@@ -248,8 +249,9 @@ def case_reports_stream_upsert(spark: SparkSession, root: str, work: str | None
     from tessera.streaming.case_upsert import run_case_upsert
 
     work = work or output_path(spark, "case_reports_upsert", root)
+    # As a pattern, the path may be one file or a folder of files; a stream takes no single file otherwise.
     schema = spark.read.parquet(table_path(root, "case_reports")).schema
-    final = run_case_upsert(spark, root.rstrip("/"), work, schema, file_glob="case_reports.parquet")
+    final = run_case_upsert(spark, f"{root.rstrip('/')}/case_reports.parque[t]", work, schema)
     if final is None:
         return spark.createDataFrame([], "report_date date, country_region string, province string, "
                                          "confirmed long, recovered long, deaths long, loaded_at timestamp_ntz")

@@ -90,7 +90,7 @@ def passenger_survival_rates(spark: SparkSession, root: str,
 
 
 def passenger_class_sex_crosstab(spark: SparkSession, root: str) -> DataFrame:
-    counts = stats.value_counts_by(passengers(spark, root), "pclass", "sex")
+    counts = stats.value_counts_by(passengers(spark, root).dropna(subset=["pclass", "sex"]), "pclass", "sex")
     w = Window.partitionBy("value")
     return counts.select(
         F.col("value").cast("int").alias("pclass"), "sex", "n",

@@ -94,13 +94,14 @@ def _pick_label(scores: DataFrame, key: Sequence[str], score: str = "score") ->
     return scores.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
 
 
-def score_presence(terms: DataFrame, priors: DataFrame, model: DataFrame, key: str = "review_id") -> DataFrame:
+def score_presence(terms: DataFrame, priors: DataFrame, model: DataFrame, key: str = "review_id",
+                   texts: DataFrame | None = None) -> DataFrame:
     """Bernoulli score per (key, label) from present terms; ``model`` is the stored
-    per-term table."""
+    per-term table. Texts without terms are scored too if ``texts`` lists all keys."""
     weights = join_stored_table(terms, model.select("term", "label", "log_odds"), ["term"])
     sums = weights.groupBy(key, "label").agg(F.sum("log_odds").alias("present"))
     base = {r["label"]: r["log_prior"] + r["log_absent_total"] for r in priors.collect()}
-    keys = terms.select(key).distinct()
+    keys = (terms if texts is None else texts).select(key).distinct()
     grid = keys.select(key, F.explode(F.array(*[
         F.struct(F.lit(lab).alias("label"), F.lit(float(b)).alias("base")) for lab, b in sorted(base.items())
     ])).alias("g")).select(key, "g.label", "g.base")
@@ -119,7 +120,7 @@ def train_sentiment(spark: SparkSession, root: str, model_dir: str | None = None
     model.write.mode("overwrite").parquet(f"{model_dir}/terms")
     priors.write.mode("overwrite").parquet(f"{model_dir}/priors")
     priors, model = spark.read.parquet(f"{model_dir}/priors"), spark.read.parquet(f"{model_dir}/terms")
-    best = _pick_label(score_presence(terms, priors, model), ["review_id"])
+    best = _pick_label(score_presence(terms, priors, model, texts=df), ["review_id"])
     predicted = df.select("review_id", "split", "category").join(
         best.select("review_id", F.col("label").alias("predicted")), "review_id", "left")
     return predicted

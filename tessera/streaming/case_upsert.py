@@ -64,14 +64,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str)
         _delete(spark, staging)
 
 
-def run_case_upsert(spark: SparkSession, source_dir: str, work: str, schema, file_glob: str | None = None,
+def run_case_upsert(spark: SparkSession, source_dir: str, work: str, schema,
                     max_files_per_trigger: int | None = None) -> DataFrame | None:
     """Process every file now in ``source_dir`` (and nothing twice across restarts),
     then return the upserted table. ``work`` holds the table, the stream checkpoint,
     staging and quarantine folders."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
