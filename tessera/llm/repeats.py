@@ -161,7 +161,8 @@ def shared_passages(before: list[bytes], after: list[bytes], room: int = BLOCK -
 
 
 def shared_ranges(docs: DataFrame, kinds: DataFrame, length: int, lot: int = LOT) -> DataFrame:
-    """For all kinds (kind, core, n, place) that share passages, how many bytes before the core these begin: kind, low, high."""
+    """For all kinds (kind, core, n, place) that share passages, how many bytes before the core these begin:
+    kind, low, high. A kind may have a few rows."""
     room = BLOCK - 1
     copies = kinds.where("n > 1").select("kind", F.lit(0).alias("low"), F.lit(room).alias("high"))
     sized = kinds.join(kinds.groupBy("core").agg(F.count(F.lit(1)).alias("members")), "core")
@@ -184,8 +185,8 @@ def shared_ranges(docs: DataFrame, kinds: DataFrame, length: int, lot: int = LOT
             "core", "x", F.expr("substring(before, length(before) - x + 1, x)"), F.expr(f"substring(after, 1, {room} - x)")).alias("passage"))
     often = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     single = passages.join(often, "passage").select("kind", F.col("x").alias("low"), F.col("x").alias("high"))
-    ranges = copies.unionByName(grouped.mapInArrow(scan, "kind long, low int, high int")).unionByName(single)
-    return ranges.groupBy("kind").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    single = single.groupBy("kind").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return copies.unionByName(grouped.mapInArrow(scan, "kind long, low int, high int")).unionByName(single)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
