@@ -30,7 +30,7 @@ from tessera.sources.tables import read_table
 
 SAMPLE = 20_000
 WORD_SLOTS = 1 << 20
-TELLING = 8.0  # a word gets a weight if its share of clean documents is so many deviations off the average
+TELLING = 6.0  # a word gets a weight if its share of clean documents is so many deviations off the average
 STEMS = (4, 5)  # a word's first bytes are features too: they stand for its inflected forms
 SURFACE = 10  # measures of a text's surface, see surface()
 CUTS = 8      # each measure is coded as one of so many ranges
