@@ -23,13 +23,22 @@ from tessera.sources.tables import read_table
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents judged clean: well written and not toxic."""
-    return judge_documents(docs, clean_labels(read_table(spark, root, "labels"))).where("kept").select(docs.columns)
+    used = ("doc_id", "text", "source", "lang")
+    aside = {c: c if c in used else f"__{c}" for c in docs.columns}  # names that the verdict's columns can't take
+    judged = judge_documents(docs.withColumnsRenamed(aside), clean_labels(read_table(spark, root, "labels")))
+    return judged.where("kept").select([F.col(own).alias(c) for c, own in aside.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    surplus = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id; of repeated rows, one."""
+    groups = near_duplicates(docs).checkpoint()
+    surplus = groups.where("not kept").select("doc_id").distinct()
+    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,8 +48,12 @@ def mask_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents as often as the mix takes them, which may be twice or not at all."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    # Rows are told by id and text, so that those without an id take part.
+    key = F.xxhash64("doc_id", "text", "source")
+    copies = mix_sources(docs.select(key.alias("doc_id"), "text", "source")).where("copies > 0").groupBy(
+        F.col("doc_id").alias("__row")).agg(F.max("copies").alias("__copies"))
+    return docs.withColumn("__row", key).join(copies, "__row").withColumn(
+        "__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -158,9 +158,13 @@ def written(spans: str) -> Column:
 
 
 def mask_private_data(docs: DataFrame) -> DataFrame:
-    """The documents with every span of personal data replaced by its kind in angle brackets."""
-    checkpoint_root(docs.sparkSession)
-    found = find_private_data(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.max("spans").alias("spans"))
+    """The documents with every span of personal data replaced by its kind in angle brackets.
+
+    Spans depend on the text alone, so they are joined by its hash: rows without an id are masked too.
+    """
+    hashed = F.xxhash64("text")
+    found = find_private_data(docs.select(hashed.alias("doc_id"), "text")).where(F.size("spans") > 0).groupBy(
+        F.col("doc_id").alias("__text")).agg(F.max("spans").alias("__spans"))
     kinds = F.array(*[F.lit(f"<{k}>") for k in KINDS])
     text = F.col("text")
 
@@ -169,10 +173,10 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
             F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.element_at(kinds, s["rank"] + 1))).otherwise("")
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["text"], piece).alias("text"))
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
+    masked = F.aggregate("__spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                          lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))
-    return docs.join(found, "doc_id", "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), text).otherwise(masked)).select(docs.columns)
+    return docs.withColumn("__text", hashed).join(found, "__text", "left").withColumn(
+        "text", F.when(F.col("__spans").isNull(), text).otherwise(masked)).select(docs.columns)
 
 
 def private_data(spark: SparkSession, root: str) -> DataFrame:
