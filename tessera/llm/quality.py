@@ -90,12 +90,19 @@ def fit_logistic(slots: np.ndarray, first: np.ndarray, clean: np.ndarray, passes
     Only telling words take part, so that the many others of a long text don't add up to noise.
     """
     n, size, rate = len(clean), WORD_SLOTS + SURFACE * (CUTS + 1) + 1, clean.mean()
-    doc = np.repeat(np.arange(n), np.diff(first))
-    seen, seen_clean = np.bincount(slots, minlength=size), np.bincount(slots, clean[doc], minlength=size)
+    # Many features are read in blocks, so that none of the steps holds more than one copy of them.
+    blocks = [(a, min(a + 500, n)) for a in range(0, n, 500)]
+    seen, seen_clean = np.zeros(size), np.zeros(size)
+    for a, b in blocks:
+        part = slots[first[a]:first[b]]
+        seen += np.bincount(part, minlength=size)
+        seen_clean += np.bincount(part, np.repeat(clean[a:b], np.diff(first[a:b + 1])), minlength=size)
     deviation = np.sqrt(np.maximum(seen, 1) * rate * (1 - rate) * np.maximum(1 - seen / n, 1e-9))
     telling = np.abs(seen_clean - seen * rate) > TELLING * deviation
     telling[WORD_SLOTS:] = True
-    slots, doc = slots[telling[slots]], doc[telling[slots]]
+    kept = [telling[slots[first[a]:first[b]]] for a, b in blocks]
+    doc = np.concatenate([np.repeat(np.arange(a, b), np.diff(first[a:b + 1]))[k] for (a, b), k in zip(blocks, kept)])
+    slots = np.concatenate([slots[first[a]:first[b]][k].astype(np.int64) for (a, b), k in zip(blocks, kept)])
     weights, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
     for step in range(1, passes + 1):
         odds = np.bincount(doc, weights[slots], minlength=n) + weights[-1]
@@ -142,9 +149,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     clean = np.array(rows["clean"].to_pylist(), float)
     if not 0 < clean.sum() < len(clean):
         return None
-    slots = [np.frombuffer(x, np.int32) for x in rows["slots"].to_pylist()]
-    first = np.concatenate([[0], np.cumsum([len(x) for x in slots])])
-    return QualityModel(fit_logistic(np.concatenate(slots), first, clean), float(clean.mean()))
+    slots, first = W.text_buffer(rows["slots"].cast(pa.large_binary()).combine_chunks())
+    return QualityModel(fit_logistic(slots.view(np.int32), first // 4, clean), float(clean.mean()))
 
 
 def with_evidence(docs: DataFrame, model: QualityModel) -> DataFrame:
