@@ -65,12 +65,13 @@ def features(batch: pa.RecordBatch, weighted: np.ndarray | None = None) -> tuple
     """
     data, offsets = W.text_buffer(batch.column("text"))
     starts, ends, first = W.word_bounds(data, offsets, _NOT_WORD)
-    hashes = W.word_hashes(data, starts, ends)
+    sums = W.running_sums(data, lower=True)
+    hashes = W.span_hashes(sums, starts, ends)
     measures = surface(data, offsets, starts, ends, first, hashes)
     coded = np.searchsorted(_RANGES, measures) + np.arange(SURFACE) * (CUTS + 1) + WORD_SLOTS
     counts = np.diff(first)
     doc = np.repeat(np.arange(len(counts)), counts)
-    stems = [W.word_hashes(data, starts, np.minimum(starts + n, ends)) + np.uint64(n) for n in STEMS]
+    stems = [W.span_hashes(sums, starts, np.minimum(starts + n, ends)) + np.uint64(n) for n in STEMS]
     slots = [(h & np.uint64(WORD_SLOTS - 1)).astype(np.int64) for h in (hashes, *stems)]
     told = [slice(None) if weighted is None else weighted[slot] for slot in slots]
     pairs = np.unique(np.concatenate([doc[t] * WORD_SLOTS + slot[t] for slot, t in zip(slots, told)]))
