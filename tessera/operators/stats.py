@@ -184,7 +184,7 @@ def _pair_sums_schema(k: int) -> StructType:
     return StructType([StructField("cell", LongType()), StructField("n", DoubleType()),
                        StructField("sa", DoubleType()), StructField("saa", DoubleType()),
                        StructField("sb", DoubleType()), StructField("sbb", DoubleType()),
-                       StructField("sab", DoubleType())])
+                       StructField("sab", DoubleType()), StructField("low", DoubleType()), StructField("high", DoubleType())])
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -192,7 +192,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     complete rows.
 
     Each task reduces its rows to the k x k matrices of pairwise counts and sums
-    with masked matrix products (NumPy, over Arrow batches); the shuffle carries
+    with masked matrix products (NumPy, over Arrow batches), and to each column's
+    extremes, as sums can't tell a constant column for sure; the shuffle carries
     k*k cells per task, summed by cell. Nothing grows with the row count except the
     scan itself.
     """
@@ -201,6 +202,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     def partial_sums(batches):
         n = np.zeros((k, k)); sa = np.zeros((k, k)); saa = np.zeros((k, k)); sab = np.zeros((k, k))
+        low = np.full((k, k), np.inf); high = np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
             m = (~np.isnan(x)).astype("float64")
@@ -209,12 +211,21 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             sa += xz.T @ m
             saa += (xz * xz).T @ m
             sab += xz.T @ xz
+            for i in range(k):
+                paired = (m > 0) & (m[:, i:i + 1] > 0)
+                low[i] = np.minimum(low[i], np.where(paired, x[:, i:i + 1], np.inf).min(axis=0, initial=np.inf))
+                high[i] = np.maximum(high[i], np.where(paired, x[:, i:i + 1], -np.inf).max(axis=0, initial=-np.inf))
         cells = np.arange(k * k, dtype="int64")
         yield pd.DataFrame({"cell": cells, "n": n.ravel(), "sa": sa.ravel(), "saa": saa.ravel(),
-                            "sb": sa.T.ravel(), "sbb": saa.T.ravel(), "sab": sab.ravel()})
+                            "sb": sa.T.ravel(), "sbb": saa.T.ravel(), "sab": sab.ravel(),
+                            "low": low.ravel(), "high": high.ravel()})
 
     partial = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(partial_sums, _pair_sums_schema(k))
-    sums = partial.groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "saa", "sb", "sbb", "sab")])
+    sums = partial.groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "saa", "sb", "sbb", "sab")],
+                                       F.min("low").alias("low"), F.max("high").alias("high"))
+    # The other column's extremes stand in the mirrored cell.
+    mirrored = sums.select((F.col("cell") % k * k + F.floor(F.col("cell") / k)).alias("cell"), (F.col("low") < F.col("high")).alias("b_varies"))
+    sums = sums.join(mirrored, "cell")
     names = F.array(*[F.lit(c) for c in cols])
     n = F.col("n")
     cov = (F.col("sab") - F.col("sa") * F.col("sb") / n) / (n - 1)
@@ -225,7 +236,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         names[(F.col("cell") % k).cast("int")].alias("b"),
         n.cast("long").alias("n"),
         F.when(n >= 2, cov).alias("covariance"),
-        F.when((n >= 2) & (va > 0) & (vb > 0), cov / F.sqrt(va * vb)).alias("correlation"),
+        F.when((n >= 2) & (F.col("low") < F.col("high")) & F.col("b_varies") & (va > 0) & (vb > 0), cov / F.sqrt(va * vb)).alias("correlation"),
     )
 
 

@@ -38,8 +38,13 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 def refresh_scored_table(spark: SparkSession, arrivals: DataFrame, table: str, refresh_id: str) -> DataFrame:
     """Merge ``arrivals`` (applicant records) into the scored table at ``table`` and
-    return the table. ``refresh_id`` names this batch of arrivals."""
+    return the table. ``refresh_id`` names this batch of arrivals; a batch that was
+    merged before changes nothing, so it can't undo what later ones did. An interrupted
+    batch is to be run again before the next one."""
     data, staging, means_path = f"{table}/data", f"{table}/staging/{refresh_id}", f"{table}/fill_means"
+    finished = f"{table}/finished/{refresh_id}"
+    if path_exists(spark, f"{finished}/_SUCCESS"):
+        return spark.read.parquet(data)
     input_cols = arrivals.columns
     arrivals = distinct_records(arrivals, "stt")
     arrivals = arrivals.withColumn("row_hash", F.xxhash64(*[F.col(c) for c in input_cols])).withColumn(
@@ -67,6 +72,7 @@ def refresh_scored_table(spark: SparkSession, arrivals: DataFrame, table: str, r
         wrote = True
     staged = spark.read.parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(data)
+    spark.range(1).write.mode("overwrite").parquet(finished)
     if wrote:
         _delete(spark, staging)
     return spark.read.parquet(data)

@@ -237,3 +237,10 @@ def test_pulse_sheet_load_and_cleanup(spark):
 def test_mode_ties_compare_numbers_as_numbers(spark):
     df = spark.createDataFrame([(10, "10"), (9, "9")], "n long, t string")
     assert column_modes(df, ["n", "t"]) == {"n": 9, "t": "10"}
+
+
+def test_constant_columns_have_no_correlation(spark):
+    df = spark.createDataFrame([(7.3, 1.0), (7.3, 2.0), (7.3, 4.0), (9.0, None)], "a double, b double")
+    got = {(r.a, r.b): r.correlation for r in stats.correlation_matrix(df, ["a", "b"]).collect()}
+    assert got[("a", "b")] is None and got[("b", "a")] is None  # a is constant where b is known
+    assert math.isclose(got[("a", "a")], 1.0) and math.isclose(got[("b", "b")], 1.0)
