@@ -1,15 +1,15 @@
-"""A Katz backoff language model, trained and applied with Spark.
+"""A Katz backoff language model over words, pairs and triples, trained and applied with Spark.
 
-Counts cover every training text. The most frequent ``vocabulary`` words are classes of
-their own and all others share one class, within which words go by their own counts.
-Pairs of classes have Good-Turing discounted probabilities. What discounting frees is
-given to the pairs never seen, in proportion to the single-class model, with a backoff
-weight per history that makes every distribution sum to one exactly.
+Counts cover every word, pair and triple of the training texts; none is left out or
+merged with others. Pairs and triples have Good-Turing discounted probabilities. What
+discounting frees is given to the followers never seen after a history, in proportion
+to the model that looks back one word less, with a backoff weight per history that
+makes every distribution sum to one.
 
-The counts of words and pairs are stored as tables, one folder per order. To score a
-text, every token is first given its backed-off probability. The gain of tokens and
-pairs that are in the tables is then added: from a bounded list of the most frequent
-ones inside the task, and by a join with the stored tables for all others.
+A token's log probability is a sum of gains: of the word, the pair and the triple that
+end there, and of the backoff weights of its histories. So the model is one table of
+gains by key. A text's score adds them up: from a bounded list of the most frequent
+ones inside the task, and by a join with the stored table for all others.
 
 Null and empty texts consist of their end alone. Repeated rows are scored once each,
 and a null id counts as training. Without training texts every token is unseen. An
@@ -31,24 +31,47 @@ from tessera.llm import words as W
 from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
-VOCABULARY = 16_382
-FREQUENT = 1 << 19   # words, and pairs, whose counts are sent to every task
-RARE, END = 0, 1     # the class of rare words, and the end of a text
-DISCOUNTED = 5       # pairs seen more often keep their count
-END_KEY = -1
+ORDER = 3            # words in the longest run that is counted
+FREQUENT = 1 << 19   # keys whose gains are sent to every task
+DISCOUNTED = 5       # runs seen more often keep their count
+END_KEY, START_KEY = -1, -2
+COUNTS = "key long, h long, low long, n long"
+GAINS = "key long, n long, p double, base double, gain double"
 
 
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all tokens (words, then the end of the text), and where each text's begin.
-
-    Word keys are negative numbers below -1, so that they never equal the key of a pair.
-    """
+    """Keys of all tokens (words, then the end of the text), and where each text's begin."""
     data, offsets = W.text_buffer(batch.column("text"))
     starts, ends, first = W.word_bounds(data, offsets)
-    keys = np.minimum((W.word_hashes(data, starts, ends) | np.uint64(1 << 63)).view(np.int64), -2)
+    keys = np.minimum((W.word_hashes(data, starts, ends) | np.uint64(1 << 63)).view(np.int64), -3)
     return np.insert(keys, first[1:], END_KEY), first + np.arange(len(first))
 
 
+def followed(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of each history together with the word after it."""
+    return W.mix64(history.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)).view(np.int64)
+
+
+def starts() -> list[np.ndarray]:
+    """Keys of the histories that a text starts with, by their length from 1 on."""
+    start = np.array([START_KEY])
+    out = [start]
+    while len(out) < ORDER - 1:
+        out.append(followed(out[-1], start))
+    return out
+
+
+def runs(words: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of 1, 2, ... tokens: keys of the run that ends at each token, of its history, and of the run without its first token."""
+    out = [(words, np.zeros_like(words), np.zeros_like(words))]
+    for start in starts():
+        low = out[-1][0]
+        history = np.concatenate([start, low[:-1]])
+        history[first[:-1]] = start
+        out.append((followed(history, words), history, low))
+    return out
+
+
 def per_slice(docs: DataFrame, read: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``read`` to slices of a few megabytes of text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,15 +81,10 @@ def per_slice(docs: DataFrame, read: Callable[[pa.RecordBatch], pa.RecordBatch],
     return docs.mapInArrow(run, schema)
 
 
-def counted(keys: np.ndarray) -> pa.RecordBatch:
-    keys, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
-
-
-def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (in order) and counts of the most frequent rows, at most ``most``, cut between two size classes."""
+def most_frequent(table: DataFrame, most: int) -> pa.Table:
+    """The rows of the highest counts, at most ``most``, cut between two size classes."""
     size = F.floor(F.log2("n") * 16)
-    classes = sorted(((r["size"], r["rows"]) for r in counts.groupBy(size.alias("size")).agg(
+    classes = sorted(((r["size"], r["rows"]) for r in table.groupBy(size.alias("size")).agg(
         F.count(F.lit(1)).alias("rows")).collect()), reverse=True)
     least, total = float("inf"), 0
     for at, rows in classes:
@@ -74,15 +92,14 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
         if total > most:
             break
         least = at
-    found = counts.where(size >= F.lit(float(least))).select("key", "n").toArrow().sort_by("key")
-    return found["key"].to_numpy(), found["n"].to_numpy()
+    return table.where(size >= F.lit(float(least))).toArrow()
 
 
 class Slots:
     """Values by key for fast look-up: one place per key, chosen by its bits.
 
     Of keys that fall on the same place only one is held. The others are not found
-    here, and are looked up in the stored tables like all less frequent ones.
+    here, and are looked up in the stored table like all less frequent ones.
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
@@ -104,7 +121,7 @@ class Slots:
 
 
 def discounts(seen: dict[int, int]) -> np.ndarray:
-    """Katz's factor for each count up to ``DISCOUNTED``, from the number of pairs seen once, twice, ...
+    """Katz's factor for each count up to ``DISCOUNTED``, from the number of runs seen once, twice, ...
 
     Where Good-Turing's estimate is no proper discount, as on little data, half a count is taken off.
     """
@@ -122,143 +139,92 @@ def discounts(seen: dict[int, int]) -> np.ndarray:
 class KatzModel:
     """What every task needs of the model; its size does not grow with the corpus."""
 
-    keys: np.ndarray          # words with a class of their own, in order of their key
-    classes: np.ndarray
-    weight: np.ndarray        # training tokens of each class
-    words: Slots              # log10(2 * count + 1) of frequent words of the rare class
     train_tokens: int
-    distinct: int
-    rare_tokens: int          # training tokens and distinct words of the rare class
-    rare_words: int
-    single: np.ndarray        # probability of each class alone
-    history: np.ndarray       # count of each class as history
-    factor: np.ndarray        # discount by count
-    backoff: np.ndarray       # backoff weight of each history
-    scale: np.ndarray         # makes histories that have seen every class sum to one
-    pairs: Slots | None = None  # gain of frequent pairs
-
-    def class_of(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.where(keys == END_KEY, END, RARE)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(keys == END_KEY, END, np.where(self.keys[at] == keys, self.classes[at], RARE))
-
-    def pairs_of(self, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Codes of (history class, class) for all tokens; a text starts after an end."""
-        now = self.class_of(keys)
-        before = np.concatenate([[END], now[:-1]])
-        before[first[:-1]] = END
-        return before << 32 | now
-
-    def seen_probability(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
-        kept = n * np.where(n <= DISCOUNTED, self.factor[np.minimum(n, DISCOUNTED)], 1.0)
-        return kept / self.history[pair >> 32] * self.scale[pair >> 32]
-
-    def backed_off(self, pair: np.ndarray) -> np.ndarray:
-        return np.maximum(self.backoff[pair >> 32], 1e-300) * self.single[pair & 0xFFFFFFFF]
-
-    def gain(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """What having seen a pair n times adds to its backed-off log probability."""
-        return np.log10(self.seen_probability(pair, n) / self.backed_off(pair))
-
-
-def fit(docs: DataFrame, vocabulary: int = VOCABULARY, frequent: int = FREQUENT) -> tuple[KatzModel, DataFrame, DataFrame]:
-    """The model, and its stored tables of word counts and pair counts (key, n)."""
+    unseen: float   # log10 probability of a word never seen
+    base: Slots     # by frequent key: what having been seen adds to a word's own log probability
+    gain: Slots     # and to the model's
+
+
+def fit(docs: DataFrame, frequent: int = FREQUENT) -> tuple[KatzModel, DataFrame]:
+    """The model, and its stored table of gains.
+
+    A run has one row for itself (``p``: its last word's probability after the others) and one, without ``p``,
+    for its backoff weight as a history. Both have the same count ``n``.
+    """
     spark = docs.sparkSession
     folder = f"{checkpoint_root(spark)}/language_model/{uuid.uuid4().hex}"
 
-    def store(order: int, read: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-        path = f"{folder}/order={order}"
-        per_slice(docs.select("text"), read, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
-        return spark.read.schema("key long, n long").parquet(path)
-
-    words = store(1, lambda part: counted(tokens(part)[0]))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v"),
-                      F.coalesce(F.sum(F.when(F.col("key") == END_KEY, F.col("n"))), F.lit(0)).alias("ends")).first()
-    keys, counts = most_frequent(words, frequent)
-    ranked = np.lexsort((keys, -counts))
-    ranked = ranked[keys[ranked] != END_KEY][:vocabulary]
-    own = np.sort(ranked)
-    classes = np.zeros(len(keys), np.int64)
-    classes[ranked] = np.arange(len(ranked)) + 2
-    rare = (classes == RARE) & (keys != END_KEY)
-    weight = np.zeros(len(ranked) + 2)
-    weight[2:] = counts[ranked]
-    weight[END] = total["ends"]
-    weight[RARE] = total["n"] - weight.sum()
-    single = (weight + 0.5) / (weight + 0.5).sum()
-    model = KatzModel(keys[own], classes[own], weight, Slots(keys[rare], np.log10(2.0 * counts[rare] + 1)), total["n"], total["v"], int(weight[RARE]), total["v"] - len(ranked) - int(total["v"] > 0),
-                      single, np.ones(len(weight)), np.ones(DISCOUNTED + 1), np.ones(len(weight)), np.ones(len(weight)))
-
-    pairs = store(2, lambda part: counted(model.pairs_of(*tokens(part))))
-    seen = pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("pairs")).collect()
-    model.factor = discounts({r["n"]: r["pairs"] for r in seen})
-    factor = F.element_at(F.array(*[F.lit(float(x)) for x in model.factor[1:]]), F.least("n", F.lit(DISCOUNTED)).cast("int"))
-
-    def alone(part: pa.RecordBatch) -> pa.RecordBatch:
-        pair, n = part.column("key").to_numpy(), part.column("n").to_numpy()
-        return pa.RecordBatch.from_arrays([pa.array(pair >> 32), pa.array(n), pa.array(single[pair & 0xFFFFFFFF])], ["h", "n", "p"])
-
-    # One row per history class: at most ``vocabulary`` + 2.
-    sums = pairs.mapInArrow(lambda batches: map(alone, batches), "h long, n long, p double").groupBy("h").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.when(F.col("n") <= DISCOUNTED, factor).otherwise(1.0)).alias("kept"),
-        F.sum("p").alias("p"), F.count(F.lit(1)).alias("classes")).toArrow()
-    h, n, kept, p, wide = (sums[c].to_numpy() for c in ("h", "n", "kept", "p", "classes"))
-    model.history[h] = n
-    everything = wide == len(weight)
-    model.backoff[h] = np.where(everything, 0.0, (1 - kept / n) / np.maximum(1 - p, 1e-12))
-    model.scale[h] = np.where(everything, n / kept, 1.0)
-    # A history without a discounted pair would leave nothing for new ones: half a count is set aside.
-    full = ~everything & (kept >= n)
-    model.scale[h[full]] = n[full] / (n[full] + 0.5)
-    model.backoff[h[full]] = 0.5 / (n[full] + 0.5) / np.maximum(1 - p[full], 1e-12)
-    common, times = most_frequent(pairs, frequent)
-    model.pairs = Slots(common, model.gain(common, times))
-    return model, words, pairs
-
-
-def score_texts(docs: DataFrame, model: KatzModel, words: DataFrame, pairs: DataFrame) -> DataFrame:
+    def store(table: DataFrame, name: str, schema: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(schema).parquet(f"{folder}/{name}")
+
+    def counts(order: int) -> DataFrame:
+        def read(part: pa.RecordBatch) -> pa.RecordBatch:
+            key, history, low = runs(*tokens(part))[order - 1]
+            key, at, n = np.unique(key, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, history[at], low[at], n)], ["key", "h", "low", "n"])
+
+        return store(per_slice(docs.select("text"), read, COUNTS).groupBy("key").agg(
+            F.max("h").alias("h"), F.max("low").alias("low"), F.sum("n").alias("n")), f"counts/order={order}", COUNTS)
+
+    words = counts(1)
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    mass = total["n"] + 0.5 * (total["v"] + 1)
+    seen = F.log10(F.col("n") * 2 + 1)
+    lower = store(words.select("key", "n", ((F.col("n") + 0.5) / mass).alias("p"), seen.alias("base"), seen.alias("gain")), "gains/order=1", GAINS)
+    for order in range(2, ORDER + 1):
+        grams = counts(order)
+        often = grams.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("runs")).collect()
+        factor = F.element_at(F.array(*[F.lit(float(x)) for x in discounts({r["n"]: r["runs"] for r in often})[1:]]),
+                              F.least("n", F.lit(DISCOUNTED)).cast("int"))
+        kept = F.col("n") * F.when(F.col("n") <= DISCOUNTED, factor).otherwise(1.0)
+        grams = grams.withColumn("kept", kept).join(lower.where("p is not null").select(F.col("key").alias("low"), F.col("p").alias("low_p")), "low")
+        # A history without a discounted run would leave nothing for new ones: half a count is set aside.
+        histories = store(grams.groupBy("h").agg(F.sum("n").alias("times"), F.sum("kept").alias("kept"), F.sum("low_p").alias("low_p")).withColumn(
+            "mass", F.col("times") + F.when(F.col("kept") >= F.col("times"), 0.5).otherwise(0.0)).select(
+            "h", "times", "mass", ((1 - F.col("kept") / F.col("mass")) / F.greatest(1 - F.col("low_p"), F.lit(1e-12))).alias("backoff")),
+            f"histories/order={order}", "h long, times long, mass double, backoff double")
+        p = F.col("kept") / F.col("mass")
+        own = grams.join(histories, "h").select("key", "n", p.alias("p"), F.lit(0.0).alias("base"), F.log10(p / F.col("backoff") / F.col("low_p")).alias("gain"))
+        weights = histories.select(F.col("h").alias("key"), F.col("times").alias("n"), F.lit(None).cast("double").alias("p"), F.lit(0.0).alias("base"), F.log10("backoff").alias("gain"))
+        lower = store(own.unionByName(weights), f"gains/order={order}", GAINS)
+    table = spark.read.schema(GAINS).parquet(*[f"{folder}/gains/order={order}" for order in range(1, ORDER + 1)]).select("key", "n", "base", "gain")
+    common = most_frequent(table, frequent)
+    keys, at = np.unique(common["key"].to_numpy(), return_inverse=True)
+    base, gain = (Slots(keys, np.bincount(at, common[c].to_numpy(), len(keys))) for c in ("base", "gain"))
+    return KatzModel(total["n"], float(np.log10(0.5 / mass)), base, gain), table
+
+
+def score_texts(docs: DataFrame, model: KatzModel, table: DataFrame) -> DataFrame:
     """Per row of docs (row, text, ...): n_tokens, n_known, base_score (single words) and score (the model), in log10."""
-    unseen = np.log10(0.5 / (model.train_tokens + 0.5 * (model.distinct + 1)))
-    unseen_rare = np.log10(0.5 / (model.rare_tokens + 0.5 * (model.rare_words + 1)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(part: pa.RecordBatch) -> pa.RecordBatch:
-        m = shared.value
-        keys, first = tokens(part)
-        pair = m.pairs_of(keys, first)
-        own = pair & 0xFFFFFFFF
-        gain, known = np.log10(2.0 * m.weight + 1)[own], (m.weight > 0)[own]
-        rare = np.flatnonzero(own == RARE)
-        gain[rare], known[rare] = m.words.find(keys[rare])
-        pair_gain, common = m.pairs.find(pair)
-        total = np.log10(np.maximum(m.backoff, 1e-300))[pair >> 32] + np.log10(m.single)[own] + pair_gain
-        total[rare] += unseen_rare + gain[rare]
-        rare = rare[~known[rare]]
-        row = np.repeat(np.arange(part.num_rows), np.diff(first))
-        open_row, open_keys = np.concatenate([row[rare], row[~common]]), np.concatenate([keys[rare], pair[~common]])
-        order = np.argsort(open_row, kind="stable")
-        ends = np.searchsorted(open_row[order], np.arange(part.num_rows + 1)).astype(np.int32)
-        add = lambda x: pa.array(np.add.reduceat(x, first[:-1]))
+    def keys_of(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Length of each text, and all keys whose gains it adds up, with the text's place."""
+        words, first = tokens(part)
+        texts = np.arange(part.num_rows)
+        place = np.repeat(texts, np.diff(first))
+        found = [key for key, _, _ in runs(words, first)]
+        return np.diff(first), np.concatenate([*found, *(np.repeat(s, len(texts)) for s in starts())]), np.concatenate([place] * ORDER + [texts] * (ORDER - 1))
+
+    def common(part: pa.RecordBatch) -> pa.RecordBatch:
+        n, keys, place = keys_of(part)
+        base, gain = shared.value.base.find(keys)[0], shared.value.gain.find(keys)[0]
+        add = lambda x: np.bincount(place, x, part.num_rows)
         return pa.RecordBatch.from_arrays(
-            [part.column("row"), pa.array(np.diff(first)), add(known.astype(np.int64)), add(gain + unseen), add(total),
-             pa.ListArray.from_arrays(ends, pa.array(open_keys[order]))],
-            ["row", "n_tokens", "known", "base", "own", "open"])
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            pair, n = part.column("key").to_numpy(), part.column("n").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(shared.value.gain(pair, n))], ["key", "gain"])
-
-    table = words.select("key", F.log10(F.col("n") * 2 + 1).alias("gain")).unionByName(pairs.mapInArrow(gains, "key long, gain double"))
-    is_word = F.col("key") < 0
-    own = per_slice(docs.select("row", "text"), score,
-                    "row long, n_tokens long, known long, base double, own double, open array<long>").checkpoint()
-    more = own.select("row", F.explode("open").alias("key")).join(table, "key").groupBy("row").agg(
-        F.count(F.when(is_word, 1)).alias("more_known"), F.coalesce(F.sum(F.when(is_word, F.col("gain"))), F.lit(0.0)).alias("more_base"),
-        F.sum("gain").alias("more"))
+            [part.column("row"), pa.array(n), pa.array(add(base > 0).astype(np.int64)), pa.array(add(base) + n * shared.value.unseen),
+             pa.array(add(gain) + n * shared.value.unseen)], ["row", "n_tokens", "known", "base", "own"])
+
+    def others(part: pa.RecordBatch) -> pa.RecordBatch:
+        _, keys, place = keys_of(part)
+        rest = ~shared.value.gain.find(keys)[1]
+        return pa.RecordBatch.from_arrays([part.column("row").take(pa.array(place[rest])), pa.array(keys[rest])], ["row", "key"])
+
+    texts = docs.select("row", "text")
+    more = per_slice(texts, others, "row long, key long").join(table, "key").groupBy("row").agg(
+        F.count(F.when(F.col("base") > 0, 1)).alias("more_known"), F.sum("base").alias("more_base"), F.sum("gain").alias("more"))
     zero = lambda c: F.coalesce(c, F.lit(0))
-    return own.join(more, "row", "left").select(
+    return per_slice(texts, common, "row long, n_tokens long, known long, base double, own double").join(more, "row", "left").select(
         "row", "n_tokens", (F.col("known") + zero("more_known")).alias("n_known"), (F.col("base") + zero("more_base")).alias("base_score"),
         (F.col("own") + zero("more")).alias("score"))
 
@@ -268,6 +234,6 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     docs = read_table(spark, root, "documents").select(
         "doc_id", "text", held_out.alias("held_out"), F.monotonically_increasing_id().alias("row"))
-    model, words, pairs = fit(docs.where(~held_out))
-    return docs.select("row", "doc_id", "held_out").join(score_texts(docs, model, words, pairs), "row").select(
+    model, table = fit(docs.where(~held_out))
+    return docs.select("row", "doc_id", "held_out").join(score_texts(docs, model, table), "row").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")

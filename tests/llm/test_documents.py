@@ -1,6 +1,7 @@
 """Document operators against brute force, on small texts made up for these tests."""
 
 import collections
+import functools
 import hashlib
 import math
 import os
@@ -105,20 +106,40 @@ def test_fixed_forms_and_masking(docs):
     assert masked[last - 1].startswith("<email> and <ip>, 999.1.1.1 or <card>; call <phone> now") and masked[0] == texts(docs)[0]
 
 
-def test_language_model_sums_to_one(docs):
-    train = docs.selectExpr("doc_id row", "text")
-    model, words, pairs = language_model.fit(train, vocabulary=5, frequent=40)
-    seen = {r.key: r.n for r in pairs.collect()}
-    for h in range(len(model.single)):
-        total = 0.0
-        for w in range(len(model.single)):
-            code = np.array([h << 32 | w])
-            total += (model.seen_probability(code, np.array([seen[code[0]]])) if int(code[0]) in seen else model.backed_off(code))[0]
-        assert math.isclose(total, 1.0, rel_tol=1e-9)
-    whole, *tables = language_model.fit(train, vocabulary=5, frequent=10**6)
-    few = {r.row: r.score for r in language_model.score_texts(train, model, words, pairs).collect()}
-    many = {r.row: r.score for r in language_model.score_texts(train, whole, *tables).collect()}
-    assert few == pytest.approx(many)
+def test_language_model_sums_to_one(spark, docs):
+    """Against the plain definition, with more distinct words than any list of frequent ones holds."""
+    many = " ".join(f"w{i}" for i in range(17_000))  # made up
+    train = docs.selectExpr("doc_id row", "text").union(spark.createDataFrame([(99, f"{many} {many[:3000]}")], "row long, text string"))
+    split = {r.row: ["", "", *re.findall(r"[^\x20\x09-\x0D]+", lowered(r.text)), None] for r in train.collect()}
+    counts = [collections.Counter(tuple(t[i - k:i + 1]) for t in split.values() for i in range(2, len(t))) for k in range(3)]
+    factor = [language_model.discounts(collections.Counter(c.values())) for c in counts]
+    after = collections.defaultdict(dict)
+    for run, n in [x for c in counts[1:] for x in c.items()]:
+        after[run[:-1]][run[-1]] = n
+
+    @functools.cache
+    def history(h):
+        kept = {w: n * (factor[len(h)][n] if n <= language_model.DISCOUNTED else 1) for w, n in after[h].items()}
+        mass = sum(after[h].values()) + 0.5 * (sum(kept.values()) >= sum(after[h].values()))
+        return kept, mass, (1 - sum(kept.values()) / mass) / (1 - sum(chance((*h[1:], w)) for w in kept))
+
+    def chance(run):
+        if len(run) == 1:
+            return (counts[0][run] + 0.5) / (counts[0].total() + 0.5 * (len(counts[0]) + 1))
+        if run[:-1] not in after:
+            return chance(run[1:])
+        kept, mass, backoff = history(run[:-1])
+        return kept[run[-1]] / mass if run[-1] in kept else backoff * chance(run[1:])
+
+    for h in [("",), ("w7",), ("", ""), ("w7", "w8"), tuple(split[4][5:7]), ("never", "seen")]:
+        assert math.isclose(sum(chance((*h, *w)) for w in [*counts[0], ("new",)]), 1.0, rel_tol=1e-9)
+    new = {100: "w8 w7 new w7 w8 w9 w11", 101: "new"}
+    split |= {i: ["", "", *t.split(), None] for i, t in new.items()}
+    expected = {i: sum(math.log10(chance(tuple(t[k - 2:k + 1]))) for k in range(2, len(t))) for i, t in split.items()}
+    scored = train.union(spark.createDataFrame(list(new.items()), "row long, text string"))
+    for frequent in (40, 10**6):
+        got = language_model.score_texts(scored, *language_model.fit(train, frequent=frequent)).collect()
+        assert {r.row: r.score for r in got} == pytest.approx(expected)
 
 
 def test_mix_reaches_targets(spark):
