@@ -2,8 +2,8 @@
 
 Four kinds have a fixed form: email and IP addresses, payment card numbers and
 international phone numbers. They seed a bootstrapped extraction: every token that
-holds a digit is an instance, and the words before it together with its shape are
-its pattern. Patterns that mostly surround known instances are trusted, their other
+holds a digit or an @, or stands where a secret does, is an instance, and the words
+before it together with its shape are its pattern. Patterns that mostly surround known instances are trusted, their other
 instances become known, and these in turn support more patterns. What the trusted
 patterns find beyond the fixed forms is reported as kind ``id``.
 
@@ -31,7 +31,11 @@ IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"
-NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+SECRET_NAMES = "(?i:password|passwd|secret|token|api_key)"
+# Tokens that can share a pattern with a seed: with a digit or an @, or letters alone where a secret stands.
+CANDIDATE = (r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*+"
+             rf"|[\"'(]*+{SECRET_NAMES}[=:]\S++"
+             rf"|(?<=[=:]\s{{1,20}})(?<={SECRET_NAMES}\s{{0,20}}[=:]\s{{1,20}})\S++)")
 # Words before a secret value, and the public form of access key ids: seeds beside the four kinds.
 CUE = r"(?i)(?:^|[^a-z])(?:password|passwd|secret|token|api_key)\s*[=:]$"
 SECRET = r"(?i)^[\"'(]*(?:(?:password|passwd|secret|token|api_key)[=:]\S+|(?-i:AKIA[0-9A-Z]{16})\W*)$"
@@ -83,17 +87,19 @@ def fixed_forms(text: Column) -> Column:
 
 
 def _shape(value: Column) -> Column:
-    """Digits as 9; letters and digits mixed as x; the word before = or : is kept."""
+    """Digits as 9; letters and digits mixed as x; any address as x@x; the word before = or : is kept."""
     cue = F.regexp_extract(value, r"^([A-Za-z_]++[=:])", 1)
     rest = F.substring(value, F.length(cue) + 1, F.length(value))
-    return F.concat(F.lower(cue), F.when(rest.rlike("[A-Za-z]"), F.regexp_replace(rest, "[0-9A-Za-z]++", "x"))
+    mixed = F.regexp_replace(rest, "[0-9A-Za-z]++", "x")
+    return F.concat(F.lower(cue), F.when(rest.contains("@"), F.regexp_replace(mixed, r"x(?:[._%+-]++x)*+@x(?:[.-]++x)*+", "x@x"))
+                    .when(rest.rlike("[A-Za-z]"), mixed)
                     .otherwise(F.regexp_replace(rest, "[0-9]", "9")))
 
 
 def scan_texts(docs: DataFrame) -> DataFrame:
-    """One pass over the texts: row, doc_id, spans of the fixed kinds, and all tokens with a digit."""
+    """One pass over the texts: row, doc_id, spans of the fixed kinds, and all tokens that can be instances."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    tokens = F.when(text.rlike("[0-9]"), F.transform(matches(text, NUMBERED), lambda m: F.struct(
+    tokens = F.when(text.rlike(f"[0-9@]|{SECRET_NAMES}"), F.transform(matches(text, CANDIDATE), lambda m: F.struct(
         m["start"].alias("start"), m["value"].alias("value"),
         F.substring_index(F.rtrim(F.translate(F.right(m["before"], F.lit(80)), "\n\r\t", "   ")), " ", -2).alias("before"))))
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", fixed_forms(text).alias("fixed"),
@@ -101,7 +107,7 @@ def scan_texts(docs: DataFrame) -> DataFrame:
 
 
 def instances(scanned: DataFrame) -> DataFrame:
-    """Tokens with a digit: row, start, end, value, pattern, and whether a seed covers them."""
+    """Tokens that can be instances: row, start, end, value, pattern, and whether a seed covers them."""
     t = scanned.select("row", "fixed", "tokens", F.posexplode("tokens").alias("i", "t"))
     core = F.regexp_replace(F.regexp_replace("t.value", r"^[\"']+", ""), r"[.,;:!?\"']++$", "")
     lead = F.length("t.value") - F.length(F.regexp_replace("t.value", r"^[\"']+", ""))

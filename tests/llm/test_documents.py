@@ -106,6 +106,14 @@ def test_fixed_forms_and_masking(docs):
     assert masked[last - 1].startswith("<email> and <ip>, 999.1.1.1 or <card>; call <phone> now") and masked[0] == texts(docs)[0]
 
 
+def test_private_data_without_digits(spark):
+    """All names, addresses and secrets are made up for this test."""
+    rows = [*(f"please write to {n}@mail.example.org today" for n in ("ann", "bob", "eve", "joe")), "please write to root@localhost today",
+            "password=correcthorse and more", "the token: abcdefgh then"]
+    masked = texts(private_data.mask_private_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [masked[i] for i in (0, 4, 5, 6)] == ["please write to <email> today", "please write to <id> today", "<id> and more", "the token: <id> then"]
+
+
 def test_language_model_sums_to_one(spark, docs):
     """Against the plain definition, with more distinct words than any list of frequent ones holds."""
     many = " ".join(f"w{i}" for i in range(17_000))  # made up
