@@ -57,8 +57,8 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of tokenised documents and their places in training sequences."""
-    return pack_documents(docs, keep_ids=False)
+    """Pieces of tokenised documents with their token ids and their places in training sequences."""
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -17,8 +17,8 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,13 +106,15 @@ def first_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarra
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give every piece (doc_id, start, length, lot, ...) a sequence_id and its offset there."""
 
-    def pack(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
-        bins, offsets = first_fit(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        # Rows stay where they are, so that their token ids are never copied.
+        order = pc.sort_indices(rows, [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]).to_numpy()
+        bins, offsets = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        bins[order], offsets[order] = first_fit(rows["length"].to_numpy()[order], capacity)
+        return rows.append_column("sequence_id", pa.array((key[0].as_py() << 32) + bins)).append_column("offset", pa.array(offsets))
 
     kinds = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
-    return pieces.groupBy("lot").applyInPandas(pack, f"{kinds}, sequence_id long, offset long")
+    return pieces.groupBy("lot").applyInArrow(pack, f"{kinds}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_LENGTH,

@@ -85,3 +85,12 @@ def test_rows_without_id_are_masked(spark, odd_docs):
 def test_rows_without_id_are_mixed(spark):
     docs = spark.createDataFrame([(None, f"some words {i}", "en", "a", 1) for i in range(40)], "doc_id long, text string, lang string, source string, n_chars long")
     assert stage("mix")(spark, docs, "").count() == 60
+
+
+def test_sequences_can_be_built_from_the_last_stage(spark, odd_docs):
+    from tokenizers import Tokenizer
+
+    twice = odd_docs.where("doc_id = 2").union(odd_docs.where("doc_id = 2"))
+    pieces = stage("pack")(spark, twice, "").orderBy("sequence_id", "offset").collect()
+    ids = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(PROSE).ids + [packing.END_ID]
+    assert [x for p in pieces for x in p.ids] == ids * 2
