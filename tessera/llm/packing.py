@@ -134,4 +134,4 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
-    return pack_documents(read_table(spark, root, "documents"), keep_ids=False)
+    return pack_documents(read_table(spark, root, "documents")).drop("ids")
