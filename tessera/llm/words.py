@@ -80,15 +80,19 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHIT
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def running_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Sums over the first 0, 1, ... bytes from which span_hashes() takes the hash of any span."""
-    codes = _BYTE_CODES[_LOWER[data] if lower else data]
-    codes *= powers(_BASE, len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
+def code_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums over the first 0, 1, ... codes from which span_hashes() takes the hash of any span. Changes ``codes``."""
+    codes *= powers(_BASE, len(codes))
+    total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes, out=total[1:])
     return total
 
 
+def running_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """The sums for spans of bytes."""
+    return code_sums(_BYTE_CODES[_LOWER[data] if lower else data])
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, equal for equal bytes wherever they stand."""
     value = (sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts]
