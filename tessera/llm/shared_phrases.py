@@ -67,7 +67,7 @@ def super_kmers(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.
 
 
 def find_strings(docs: DataFrame, window: int) -> DataFrame:
-    """All super-k-mers of documents (row, owner, text): row, owner, at, windows, minimiser, string."""
+    """All super-k-mers of documents (row, doc_id, text): row, owner (the id, or LAST), at, windows, minimiser, string."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.row_slices(batch, "text", 1 << 20):
@@ -77,7 +77,9 @@ def find_strings(docs: DataFrame, window: int) -> DataFrame:
                     [part.column("row").take(pa.array(text)), part.column("owner").take(pa.array(text)), pa.array(at.astype(np.int32)),
                      pa.array(windows.astype(np.int32)), pa.array(minimiser), pa.array(string)],
                     ["row", "owner", "at", "windows", "minimiser", "string"])
-    return docs.mapInArrow(read, "row long, owner long, at int, windows int, minimiser long, string long")
+
+    owner = F.coalesce("doc_id", F.lit(LAST)).alias("owner")
+    return docs.select("row", owner, "text").mapInArrow(read, "row long, owner long, at int, windows int, minimiser long, string long")
 
 
 def with_words(docs: DataFrame, strings: DataFrame, window: int) -> DataFrame:
@@ -142,8 +144,11 @@ def group_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def shared_spans(docs: DataFrame, window: int = WINDOW, lot: int = LOT) -> DataFrame:
-    """Word spans of documents (row, owner, text) that a document with a smaller owner holds too:
-    row, spans (start * 2**32 + end), possibly overlapping."""
+    """Word spans of documents (row, doc_id, text) that a document with a smaller id holds too:
+    row, spans (start * 2**32 + end), possibly overlapping.
+
+    The documents are used with all their columns, so that Spark shuffles them once for all joins.
+    """
     spark = docs.sparkSession
     folder = f"{checkpoint_root(spark)}/shared_phrases/{uuid.uuid4().hex}"
     found = find_strings(docs, window)
@@ -186,9 +191,8 @@ def without_shared_phrases(docs: DataFrame, window: int = WINDOW, lot: int = LOT
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.list_(pa.list_(pa.int32()))),
                      pa.array(remaining, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "removed", "remaining"])
 
-    owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))
-    texts = docs.select(F.col("doc_id").cast("long"), owner.alias("owner"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    return texts.join(shared_spans(texts.drop("doc_id"), window, lot), "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    return texts.join(shared_spans(texts, window, lot), "row", "left").mapInArrow(
         cut, "doc_id long, n_words long, removed array<array<int>>, remaining string")
 
 
