@@ -140,10 +140,10 @@ class Whitening:
 
 def whiten(table: DataFrame, vector: str, components: int = COMPONENTS) -> DataFrame:
     """The rows with a usable vector, less that vector, with ``n`` (rows used), ``deviation`` (a decimal), ``whitened`` and
-    ``explained`` (arrays by component) and ``identity_error``."""
+    ``explained`` (arrays by component) and ``identity_error``. These replace columns of the same names."""
     finite = F.forall(F.col(vector), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = table.where(F.col(vector).isNotNull() & F.coalesce(finite, F.lit(False)))
-    others = [c for c in table.columns if c != vector]
+    others = [c for c in table.columns if c not in (vector, "n", "deviation", "whitened", "explained", "identity_error")]
     rows = usable.select(F.struct(*others).alias("row"), F.col(vector).cast("array<double>").alias("v"))
     model = Whitening(rows, components)
     error = model.identity_error(rows)
