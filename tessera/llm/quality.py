@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import words as W
 from tessera.operators.combine import join_group_table
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 SAMPLE = 20_000
@@ -34,6 +35,7 @@ TELLING = 6.0  # a word gets a weight if its share of clean documents is so many
 STEMS = (4, 5)  # a word's first bytes are features too: they stand for its inflected forms
 SURFACE = 10  # measures of a text's surface, see surface()
 CUTS = 8      # each measure is coded as one of so many ranges
+SLICE = 1 << 20  # bytes of text whose features are made at once; they take about 100 times as much memory
 
 
 def surface(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, first_word: np.ndarray,
@@ -139,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.row_slices(batch, "text"):
+            for part in W.row_slices(batch, "text", SLICE):
                 slots, first = features(part)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("clean"),
@@ -158,7 +160,7 @@ def with_evidence(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The documents with their text's ``evidence``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.row_slices(batch, "text"):
+            for part in W.row_slices(batch, "text", SLICE):
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.evidence(part))], [*part.schema.names, "evidence"])
 
     kinds = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
@@ -171,7 +173,9 @@ def site_rates(judged: DataFrame, levels: tuple[str, ...], base: float, strength
     Each level's mean counts against ``strength`` documents at the rate of the level above.
     """
     chance = 1 / (1 + F.exp(-F.col("evidence") - F.lit(float(np.log(base / (1 - base))))))
-    sums = judged.groupBy(*levels).agg(F.sum(chance).alias("s"), F.count(F.lit(1)).alias("n"))
+    checkpoint_root(judged.sparkSession)
+    # Stored, so that the texts behind these few rows are judged only once.
+    sums = judged.groupBy(*levels).agg(F.sum(chance).alias("s"), F.count(F.lit(1)).alias("n")).checkpoint()
     top = sums.agg(((F.sum("s") + base) / (F.sum("n") + 1)).alias("rate")).first()["rate"]
     rates = sums.withColumn("rate", F.lit(base if top is None else top))
     for depth in range(1, len(levels) + 1):
