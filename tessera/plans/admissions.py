@@ -66,6 +66,24 @@ def admissions_scoring(spark: SparkSession, root: str, target: str | None = None
     return spark.read.parquet(target).select(*SCORING_COLUMNS)
 
 
+BREAKDOWN_KEYS = ("kt", "kv", "dt", "gt")
+
+
+def admissions_outcome_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Applicants admitted and rejected for every combination of exam group, region, ethnicity
+    and sex, with the subtotals over any of them.
+
+    Applicants are counted once, by all four keys; the subtotals add up these few counts.
+    The grouping id tells a subtotal's null from a missing value."""
+    counts = scored_applicants(spark, root).groupBy(*BREAKDOWN_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("kqxt") == 1).alias("admitted"))
+    named = F.concat_ws(",", *[F.when(F.grouping(k) == 0, k) for k in BREAKDOWN_KEYS])
+    sums = counts.cube(*BREAKDOWN_KEYS).agg(named.alias("names"), F.sum("n").alias("n"), F.sum("admitted").alias("admitted"))
+    return sums.select(
+        F.when(F.col("names") == "", "all").otherwise(F.col("names")).alias("breakdown"), *BREAKDOWN_KEYS, "n", "admitted",
+        (F.col("n") - F.col("admitted")).alias("rejected"), (F.col("admitted") / F.col("n")).alias("admitted_share"))
+
+
 def _stacked_grades(scored: DataFrame) -> DataFrame:
     return scored.select(
         "stt",
@@ -166,3 +184,13 @@ grid AS (SELECT v AS variable, g AS grade FROM (VALUES ('xl1'), ('xl2'), ('xl3')
 SELECT grid.variable, grid.grade, CAST(count(stacked.grade) AS BIGINT) AS n
 FROM grid LEFT JOIN stacked ON grid.variable = stacked.variable AND grid.grade = stacked.grade
 GROUP BY grid.variable, grid.grade"""
+
+# Reference SQL (DuckDB) for outcomes by every combination of the four keys, with subtotals.
+ADMISSIONS_OUTCOME_BREAKDOWN_SQL = f"""
+WITH scored AS (SELECT s.dt, s.kqxt, a.kt, a.kv, a.gt FROM ({ADMISSIONS_SCORING_SQL}) s
+                JOIN (SELECT DISTINCT stt, kt, kv, gt FROM applicants) a ON a.stt = s.stt)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(kt) = 0 THEN 'kt' END, CASE WHEN grouping(kv) = 0 THEN 'kv' END,
+                                 CASE WHEN grouping(dt) = 0 THEN 'dt' END, CASE WHEN grouping(gt) = 0 THEN 'gt' END), ''), 'all') AS breakdown,
+ kt, kv, dt, gt, count(*) AS n, count(*) FILTER (WHERE kqxt = 1) AS admitted, count(*) FILTER (WHERE kqxt IS DISTINCT FROM 1) AS rejected,
+ count(*) FILTER (WHERE kqxt = 1) / count(*) AS admitted_share
+FROM scored GROUP BY CUBE (kt, kv, dt, gt)"""

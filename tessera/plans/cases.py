@@ -167,12 +167,16 @@ def case_reports_csv_export(spark: SparkSession, root: str, target: str | None =
     df = case_reports(spark, root)
     target = target or output_path(spark, "case_reports_csv", root)
     # Nulls are written as \N so that they stay distinct from empty text and from
-    # the text "NA"; quotes are doubled; timestamps keep microseconds.
+    # the text "NA"; a text that begins with a backslash gets one more, so that it is
+    # never taken for a null; quotes are doubled; timestamps keep microseconds.
+    texts = [c for c, kind in df.dtypes if kind == "string"]
     options = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                "nullValue": "\\N", "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    df.write.mode("overwrite").options(**options).csv(target)
-    return spark.read.schema(df.schema).options(**options).csv(target)
+    marked = {c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts}
+    df.withColumns(marked).write.mode("overwrite").options(**options).csv(target)
+    plain = {c: F.when(F.startswith(c, F.lit("\\")), F.expr(f"substring({c}, 2)")).otherwise(F.col(c)) for c in texts}
+    return spark.read.schema(df.schema).options(**options).csv(target).withColumns(plain)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -244,7 +248,8 @@ CASE_REPORTS_CSV_EXPORT_SQL = "SELECT * FROM case_reports"
 
 def case_reports_stream_upsert(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Read the case-report table as a stream and keep the upserted latest-report
-    table; returns its final state."""
+    table; returns its final state. Each file is read once: new reports must come in
+    new files, as rows added to a file that was read before are not seen."""
     from tessera.sources.tables import table_path
     from tessera.streaming.case_upsert import run_case_upsert
 

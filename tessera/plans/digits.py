@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.network import Architecture, Optimizer
 from tessera.operators.training import prepare_shards, score_rows, shard_count, stack_column, train_data_parallel
-from tessera.session import output_path, path_exists
+from tessera.session import output_path, path_exists, table_version
 from tessera.sources.tables import read_table
 
 ARCH = Architecture((784, 10, 40, 10), output="softmax")
@@ -54,7 +54,7 @@ def predict_images(images: DataFrame, params: np.ndarray) -> DataFrame:
 
 
 def train_digit_network(spark: SparkSession, root: str, work: str | None = None):
-    work = work or output_path(spark, "digit_network", root)
+    work = work or _network_folder(spark, root)
     images = _images(spark, root)
     train = images.where(F.col("split") == "train")
     n_train = train.count()
@@ -82,13 +82,18 @@ def digit_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/history")
 
 
+def _network_folder(spark: SparkSession, root: str) -> str:
+    """Where the network trained on the images as they are now is kept."""
+    return f"{output_path(spark, 'digit_network', root)}/{table_version(read_table(spark, root, 'digit_images'))}"
+
+
 def load_network(spark: SparkSession, work: str) -> np.ndarray:
     return np.asarray(spark.read.parquet(f"{work}/network").first()["params"], dtype="float64")
 
 
 def digit_test_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Score every test image with the stored network (trained first if absent)."""
-    work = output_path(spark, "digit_network", root)
+    """Score every test image with the network stored for these images (trained first if absent)."""
+    work = _network_folder(spark, root)
     if not path_exists(spark, f"{work}/network/_SUCCESS"):
         train_digit_network(spark, root, work)
     params = load_network(spark, work)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -47,9 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for a job's written table, keyed by the input it was built from."""
+    """Stable folder for a job's written table, keyed by the input it was built from.
+
+    Spark keeps the checkpoints of each session in a folder of their own. Written
+    tables stand beside these folders, so that later sessions find them.
+    """
     key = hashlib.md5(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tessera/{job}/{key}"
+    return f"{checkpoint_root(spark).rpartition('/')[0]}/tessera/{job}/{key}"
+
+
+def table_version(table: DataFrame) -> str:
+    """Changes when a file of the table is added, removed or written again."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.md5(F.to_json(F.sort_array(F.collect_list(F.struct("*")))))).first()[0]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -17,6 +17,8 @@ date does not parse go to ``quarantine/batch=n``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,13 @@ def read_upserted(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(table).select(*COLUMNS)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
+def distinct_versions(reports: DataFrame) -> DataFrame:
+    """Every different version of the reports, for a table that keeps their history."""
+    return reports.select(*COLUMNS).distinct()
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str,
+                reduce: Callable[[DataFrame], DataFrame] = latest_per_key) -> None:
     table, staging = f"{work}/table", f"{work}/staging/batch={batch_id}"
     keyed = keyed_reports(batch)
     bad = batch.withColumn("__date", F.try_to_date(F.col("report_date"), "M/d/yyyy")).where(
@@ -55,7 +63,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str)
         if path_exists(spark, table):
             current = spark.read.parquet(table).where(F.col(MONTH).isin(months)).select(*COLUMNS)
             fresh = current.unionByName(fresh)
-        merged = latest_per_key(fresh).withColumn(MONTH, F.date_format("report_date", "yyyy-MM"))
+        merged = reduce(fresh).withColumn(MONTH, F.date_format("report_date", "yyyy-MM"))
         merged.write.mode("overwrite").parquet(staging)
         wrote = True
     staged = spark.read.parquet(staging)
@@ -65,16 +73,18 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str)
 
 
 def run_case_upsert(spark: SparkSession, source_dir: str, work: str, schema,
-                    max_files_per_trigger: int | None = None) -> DataFrame | None:
+                    max_files_per_trigger: int | None = None,
+                    reduce: Callable[[DataFrame], DataFrame] = latest_per_key) -> DataFrame | None:
     """Process every file now in ``source_dir`` (and nothing twice across restarts),
     then return the upserted table. ``work`` holds the table, the stream checkpoint,
-    staging and quarantine folders."""
+    staging and quarantine folders. ``reduce`` says which rows the table keeps; applied
+    to its own results and new rows it must give what it gives for all rows at once."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, work))
+        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, work, reduce))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
