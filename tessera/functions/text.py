@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A token is a maximal run of letters, digits and underscore (any script,
@@ -32,6 +32,14 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(t, F.lit(TOKEN_PATTERN), 0)
 
 
+def occurrences(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every token of every document as a row, for counting: no positions, so nothing is shuffled.
+
+    Texts are taken apart line by line, as no token holds a line end."""
+    lines = docs.select(F.explode(F.split(F.col(text), "\n")).alias("line"))
+    return lines.select(F.explode(tokens("line")).alias("token"))
+
+
 def has_letter_or_digit(token: Column) -> Column:
     return token.rlike(r"[\p{L}\p{N}]")
 

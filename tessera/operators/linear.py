@@ -1,15 +1,16 @@
 """Least squares from distributed sufficient statistics.
 
-The cross products X'X, X'y and y'y are summed by Spark (each row emits its
-products, aggregated partially per task), so only a p x p system reaches the
-driver, whatever the row count."""
+The cross products X'X, X'y and y'y are summed in each task and then by Spark, so
+only a p x p system reaches the driver, whatever the row count."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,30 +28,48 @@ class NormalEquations:
         return np.linalg.pinv(self.xtx, rcond=1e-12, hermitian=True) @ self.xty
 
 
+def cross_products(df: DataFrame, columns: Sequence[Column]) -> tuple[int, np.ndarray]:
+    """The number of rows and the matrix of summed products of every two columns (no nulls).
+
+    Each task multiplies its rows as matrices and hands on one matrix; Spark adds these up."""
+    width = len(columns)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width + 1, width + 1))
+        for batch in batches:
+            rows = np.column_stack([np.ones(batch.num_rows), *[c.to_numpy(zero_copy_only=False) for c in batch.columns]])
+            total += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
+
+    values = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    sums = values.mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect()
+    total = np.zeros((width + 1) ** 2)
+    for r in sums:
+        total[r["cell"]] = r["value"]
+    total = total.reshape(width + 1, width + 1)
+    return int(round(total[0, 0])), total[1:, 1:]
+
+
 def normal_equations(df: DataFrame, features: Sequence[Column], y: Column) -> NormalEquations:
     """Sum the cross products of ``features`` (an intercept column included when
     wanted) and ``y`` over all rows."""
-    p = len(features)
-    cells = []
-    for i in range(p):
-        for j in range(i, p):
-            cells.append(features[i] * features[j])
-    for i in range(p):
-        cells.append(features[i] * y)
-    cells.append(y * y)
-    cells.append(F.lit(1.0))
-    sums = (df.select(F.posexplode(F.array(*[c.cast("double") for c in cells])).alias("cell", "v"))
-            .groupBy("cell").agg(F.sum("v").alias("s")).collect())
-    by_cell = {r["cell"]: (r["s"] if r["s"] is not None else 0.0) for r in sums}
-    xtx = np.zeros((p, p))
-    k = 0
-    for i in range(p):
-        for j in range(i, p):
-            xtx[i, j] = xtx[j, i] = by_cell.get(k, 0.0)
-            k += 1
-    xty = np.array([by_cell.get(k + i, 0.0) for i in range(p)])
-    k += p
-    return NormalEquations(n=int(round(by_cell.get(k + 1, 0.0))), xtx=xtx, xty=xty, yty=by_cell.get(k, 0.0))
+    n, products = cross_products(df, [*features, y])
+    return NormalEquations(n=n, xtx=products[:-1, :-1], xty=products[:-1, -1], yty=float(products[-1, -1]))
+
+
+def subset_fits(correlations: np.ndarray, target: float) -> list[tuple[tuple[int, ...], float | None]]:
+    """R squared of the least-squares fit with an intercept on every non-empty subset of the features.
+
+    ``correlations`` holds the features' correlations with each other and, last, with the target; a constant
+    column has zeros. ``target`` is the target's deviation: without any, R squared is null. Redundant features
+    neither break a fit nor change it."""
+    p, fits = len(correlations) - 1, []
+    for size in range(1, p + 1):
+        for chosen in itertools.combinations(range(p), size):
+            own, with_y = correlations[np.ix_(chosen, chosen)], correlations[list(chosen), p]
+            r2 = float(with_y @ np.linalg.pinv(own, rcond=1e-10, hermitian=True) @ with_y)
+            fits.append((chosen, min(max(r2, 0.0), 1.0) if target > 0 else None))
+    return fits
 
 
 def linear_prediction(coefficients: Sequence[float], features: Sequence[Column]) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import split_label
 from tessera.functions.modeling import Standardizer
+from tessera.operators.linear import cross_products, subset_fits
 from tessera.operators.network import Architecture, Optimizer
 from tessera.operators.training import prepare_shards, score_rows, shard_count, train_data_parallel
 from tessera.session import output_path
@@ -42,6 +43,28 @@ def car_feature_scaling(spark: SparkSession, root: str, params_path: str | None
     return out.withColumn("restored_km", sc.inverse("km", F.col("z_km")))
 
 
+def car_price_variable_selection(spark: SparkSession, root: str) -> DataFrame:
+    """The price fitted on every combination of the features, ranked by adjusted R squared.
+
+    One pass sums the cross products of all features; the 127 fits are solved from parts of that matrix."""
+    rows = listings(spark, root).dropna(subset=FEATURES).where(F.col(TARGET).isNotNull())
+    columns = FEATURES + [TARGET]
+    means = rows.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    # Taking off the means first keeps the digits of columns that vary little.
+    n, products = cross_products(rows, [F.col(c) - F.lit(means[c]) for c in columns])
+    spread = np.sqrt(np.diag(products))
+    scale = np.where(spread > 1e-9 * np.abs([means[c] or 0.0 for c in columns]) * max(n, 1) ** 0.5, spread, np.inf)
+    fits = []
+    for chosen, r2 in subset_fits(products / np.outer(scale, scale), float(np.isfinite(scale[-1]) and spread[-1])):
+        k = len(chosen)
+        adjusted = 1 - (1 - r2) * (n - 1) / (n - k - 1) if r2 is not None and n > k + 1 else None
+        fits.append((",".join(FEATURES[i] for i in chosen), k, n, r2, adjusted))
+    # Fits that differ in the last digits only count as equal.
+    fits.sort(key=lambda f: (f[4] is None, -round(f[4] or 0.0, 12), f[1], f[0]))
+    return spark.createDataFrame([(rank, *fit) for rank, fit in enumerate(fits, 1)],
+                                 "rank int, features string, k int, n long, r2 double, adj_r2 double")
+
+
 def _zx(pdf: pd.DataFrame) -> np.ndarray:
     return pdf[[f"z_{c}" for c in FEATURES]].to_numpy(dtype="float64")
 

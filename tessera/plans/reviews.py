@@ -16,14 +16,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import key_uniform_sql, split_label
-from tessera.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, has_letter, tokens
+from tessera.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, has_letter, occurrences, tokens
 from tessera.operators.combine import join_stored_table
 from tessera.plans.text import book_tokens, books
-from tessera.session import output_path
+from tessera.session import checkpoint_root, output_path
 from tessera.sources.tables import read_table
 
 SMOOTHING = 0.5
@@ -183,22 +183,45 @@ def sentence_sentiment(spark: SparkSession, root: str,
 
 # ---------------------------------------------------------------- vocabularies
 
-def _words(df: DataFrame, id_col: str) -> DataFrame:
-    return df.select(F.explode(tokens(F.col("text"))).alias("token")).where(has_letter(F.col("token"))).select(
-        F.lower("token").alias("word"))
+def _words(df: DataFrame) -> DataFrame:
+    """Every lower-cased word of the texts, a row each."""
+    return occurrences(df).where(has_letter(F.col("token"))).select(F.lower("token").alias("word"))
 
 
 def vocabulary_union_intersection(spark: SparkSession, root: str) -> DataFrame:
-    r = _words(reviews(spark, root), "review_id").withColumn("src", F.lit("r"))
-    b = book_tokens(spark, root).where(has_letter(F.col("token"))).select(F.lower("token").alias("word")).withColumn(
-        "src", F.lit("b"))
+    r = _words(reviews(spark, root)).withColumn("src", F.lit("r"))
+    b = _words(books(spark, root)).withColumn("src", F.lit("b"))
     both = r.unionByName(b).groupBy("word").agg(F.bool_or(F.col("src") == "r").alias("in_reviews"),
                                                 F.bool_or(F.col("src") == "b").alias("in_books"))
     return both
 
 
+def review_book_word_contrast(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of each word in the reviews and in the books, side by side, and how strongly its use differs.
+
+    Both sides are counted first and then aligned, with words of only one side kept. The counts are stored, so
+    that the texts behind them are taken apart once."""
+    checkpoint_root(spark)
+    own = _words(reviews(spark, root)).groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"))
+    other = _words(books(spark, root)).groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    counts = own.join(other, "word", "full").na.fill(0).checkpoint()
+    total = counts.agg(F.sum("n_reviews").alias("r"), F.sum("n_books").alias("b")).first()
+    r, b = F.lit(float(total["r"] or 0)), F.lit(float(total["b"] or 0))
+    both = F.col("n_reviews") + F.col("n_books")
+
+    def surprise(n: str, size: Column) -> Column:
+        return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) * (r + b) / (size * both))).otherwise(0.0)
+
+    def per_million(n: str, size: Column) -> Column:
+        return F.when(size > 0, 1_000_000 * F.col(n) / size).otherwise(0.0)
+
+    return counts.select("word", "n_reviews", "n_books", per_million("n_reviews", r).alias("reviews_per_million"),
+                         per_million("n_books", b).alias("books_per_million"),
+                         F.round(2 * (surprise("n_reviews", r) + surprise("n_books", b)), 4).alias("g2"))
+
+
 def book_words_absent_from_reviews(spark: SparkSession, root: str) -> DataFrame:
-    seen = _words(reviews(spark, root), "review_id").distinct()
+    seen = _words(reviews(spark, root)).distinct()
     occ = book_tokens(spark, root).where(has_letter(F.col("token"))).select(
         "book_id", "pos", F.lower("token").alias("word"))
     return occ.join(seen, "word", "left_anti").select("book_id", "pos", "word")
@@ -239,6 +262,15 @@ REVIEW_CORPUS_INDEX_SQL = f"""SELECT split_part(fileid, '/', 1) AS folder, count
  CAST(sum(len(toks)) AS BIGINT) AS n_tokens, count(*) FILTER (WHERE category <> split_part(fileid, '/', 1)) AS n_mismatch
 FROM {_REVIEW_TOKENS} GROUP BY 1"""
 
+REVIEW_BOOK_WORD_CONTRAST_SQL = f"""WITH r AS (SELECT lower(t) AS word, count(*) AS n FROM (SELECT unnest(toks) AS t FROM {_REVIEW_TOKENS})
+  WHERE regexp_matches(t, '\\p{{L}}') GROUP BY 1),
+b AS (SELECT lower(t) AS word, count(*) AS n FROM (SELECT unnest(toks) AS t FROM {_BOOK_TOKENS}) WHERE regexp_matches(t, '\\p{{L}}') GROUP BY 1),
+w AS (SELECT coalesce(r.word, b.word) AS word, coalesce(r.n, 0) AS x, coalesce(b.n, 0) AS y, sum(x) OVER () AS xs, sum(y) OVER () AS ys
+  FROM r FULL JOIN b ON r.word = b.word)
+SELECT word, x AS n_reviews, y AS n_books, 1000000 * x / xs AS reviews_per_million, 1000000 * y / ys AS books_per_million,
+ round(2 * (CASE WHEN x > 0 THEN x * ln(x / (xs * (x + y) / (xs + ys))) ELSE 0 END
+          + CASE WHEN y > 0 THEN y * ln(y / (ys * (x + y) / (xs + ys))) ELSE 0 END), 4) AS g2 FROM w"""
+
 VOCABULARY_UNION_INTERSECTION_SQL = f"""WITH r AS (SELECT DISTINCT lower(t) AS word FROM (SELECT unnest(toks) AS t FROM {_REVIEW_TOKENS})
   WHERE regexp_matches(t, '\\p{{L}}')),
 b AS (SELECT DISTINCT lower(t) AS word FROM (SELECT unnest(toks) AS t FROM {_BOOK_TOKENS}) WHERE regexp_matches(t, '\\p{{L}}'))

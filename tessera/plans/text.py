@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, has_letter, has_letter_or_digit, tokens
+from tessera.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, has_letter, has_letter_or_digit, occurrences, tokens
 from tessera.operators.order import running_offset, top_k_per_group
 from tessera.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def top_terms(terms: DataFrame, k: int, col: str = "term") -> DataFrame:
 
 
 def word_frequency(spark: SparkSession, root: str, k: int = 50, fold: bool = True) -> DataFrame:
-    toks = book_tokens(spark, root)
+    toks = occurrences(books(spark, root))
     terms = toks.select((F.lower("token") if fold else F.col("token")).alias("term"))
     return top_terms(terms, k)
 
@@ -81,11 +81,11 @@ def content_terms(toks: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORD
 
 def content_word_frequency(spark: SparkSession, root: str, k: int = 50,
                            stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
-    return top_terms(content_terms(book_tokens(spark, root), stop_words), k)
+    return top_terms(content_terms(occurrences(books(spark, root)), stop_words), k)
 
 
 def long_and_suffix_words(spark: SparkSession, root: str, min_len: int = 13, part: str = "ious") -> DataFrame:
-    toks = book_tokens(spark, root).where(has_letter(F.col("token")))
+    toks = occurrences(books(spark, root)).where(has_letter(F.col("token")))
     is_long = F.length("token") > F.lit(min_len - 1)
     has_part = F.col("token").contains(part)
     picked = toks.where(is_long | has_part).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
