@@ -14,7 +14,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -268,7 +268,7 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """Quartiles, IQR, 1.5 IQR fences, whiskers and outlier count per group."""
     v = F.col(value).cast("double")
     vals = df.where(v.isNotNull())
-    q = vals.groupBy(*keys).agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+    q = quantiles(vals, value, (0.25, 0.5, 0.75), keys)
     q = q.select(*keys, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("lower_fence", F.col("q1") - F.lit(1.5) * F.col("iqr")).withColumn(
@@ -294,17 +294,50 @@ def value_counts_by(df: DataFrame, value: str, by: str) -> DataFrame:
         "value", F.col("level").alias(by), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
+def rate_figures(outcome: str, z: float = 1.96) -> list[Column]:
+    """Aggregates of a 0/1 outcome: n, its mean as rate, and the normal interval rate -/+ z * sd / sqrt(n), null for one row."""
+    value, n = F.col(outcome).cast("double"), F.count(F.lit(1))
+    half = F.when(n >= 2, F.lit(z) * F.stddev_samp(value) / F.sqrt(n.cast("double")))
+    return [n.alias("n"), F.avg(value).alias("rate"), (F.avg(value) - half).alias("lo"), (F.avg(value) + half).alias("hi")]
+
+
 def group_rate(df: DataFrame, outcome: str, keys: Sequence[str], z: float = 1.96) -> DataFrame:
-    """Mean outcome per group with a normal interval rate -/+ z * sd / sqrt(n)."""
-    data = df.dropna(subset=list(keys))
-    agg = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.col(outcome).cast("double")).alias("rate"),
-        F.stddev_samp(F.col(outcome).cast("double")).alias("sd"),
-    )
-    half = F.lit(z) * F.col("sd") / F.sqrt(F.col("n").cast("double"))
-    return agg.select(*keys, "n", "rate",
-                      F.when(F.col("n") >= 2, F.col("rate") - half).alias("lo"),
-                      F.when(F.col("n") >= 2, F.col("rate") + half).alias("hi"))
+    """Mean outcome with its normal interval for every group without a null key."""
+    return df.dropna(subset=list(keys)).groupBy(*keys).agg(*rate_figures(outcome, z))
+
 
+def running_counts(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Every different value of each group with ``through``, the rows of its group up to and with it, and ``total``.
 
+    Counts per value are dealt out by ranges of keys and values, and added up in each range; the totals of the
+    ranges before it come on top. So a group of any size is spread over many tasks. Null values don't count."""
+    from tessera.operators.combine import join_group_table
+    from tessera.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    # Stored, as the limits of the ranges come from a sample and would not repeat.
+    ranged = counts.repartitionByRange(*keys, value).withColumn("range", F.spark_partition_id()).checkpoint()
+    sums = ranged.groupBy(*keys, "range").agg(F.sum("n").alias("size"))
+    group = Window.partitionBy(*keys)
+    before = sums.select(*keys, "range", F.sum("size").over(group).alias("total"),
+                         (F.sum("size").over(group.orderBy("range")) - F.col("size")).alias("before"))
+    own = F.sum("n").over(Window.partitionBy(*keys, "range").orderBy(value))
+    return join_group_table(ranged, before, [*keys, "range"]).select(
+        *keys, value, (F.col("before") + own).alias("through"), "total")
+
+
+def quantiles(df: DataFrame, value: str, fractions: Sequence[float], keys: Sequence[str] = (), interpolate: bool = True) -> DataFrame:
+    """Exact quantiles of each group as the array ``q``: between the two nearest values, or without ``interpolate``
+    the smallest value that at least the given fraction of the rows doesn't exceed."""
+    v, through, total = F.col(value).cast("double"), F.col("through"), F.col("total")
+    aggregates = []
+    for fraction in fractions:
+        if not interpolate:
+            aggregates.append(F.min(F.when(through >= total * fraction, v)))
+            continue
+        place = (total - 1) * F.lit(float(fraction))
+        low, high = F.min(F.when(through > F.floor(place), v)), F.min(F.when(through > F.ceil(place), v))
+        part = F.max(place - F.floor(place))
+        aggregates.append((1 - part) * low + part * high)
+    return running_counts(df, value, keys).groupBy(*keys).agg(F.array(*aggregates).alias("q"))

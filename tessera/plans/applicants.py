@@ -274,6 +274,17 @@ def applicant_score_summary(spark: SparkSession, root: str, mark: str = "t1",
                       F.col("q")[0].alias("q1"), F.col("q")[2].alias("q3"))
 
 
+EXAM_GROUPS = ("A", "A1", "B", "C", "D1")
+
+
+def applicant_group_pivot(spark: SparkSession, root: str, mark: str = "dh1", aggregate: str = "mean") -> DataFrame:
+    """One aggregate of a mark (count, sum, min, max or mean) with a column per exam group and a row per sex and region."""
+    marks = applicant_records(spark, root).dropna(subset=["gt", "kv"]).withColumn("mark", F.col(mark).cast("double"))
+    figure = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "mean": F.avg}[aggregate]("mark")
+    wide = marks.groupBy("gt", "kv").pivot("kt", list(EXAM_GROUPS)).agg(F.when(F.count("mark") > 0, figure.cast("double")))
+    return wide.select("gt", "kv", *[F.col(g).alias(f"kt_{g}") for g in EXAM_GROUPS])
+
+
 def exam_group_frequency(spark: SparkSession, root: str) -> DataFrame:
     return stats.frequency_table(applicant_records(spark, root), "kt").select(
         "rank", "kt", "n", "share", "cum_share")
@@ -397,6 +408,9 @@ APPLICANT_ROW_NUMBERS_SQL = f"SELECT stt, row_number() OVER (ORDER BY stt) - 1 A
 
 APPLICANT_SCORE_FILTER_SQL = "SELECT stt, t1, kt FROM applicants WHERE t1 BETWEEN 5 AND 8 AND kt IN ('A', 'A1')"
 
+APPLICANT_GROUP_PIVOT_SQL = f"""SELECT gt, kv, {', '.join(f"avg(dh1) FILTER (WHERE kt = '{g}') AS kt_{g}" for g in EXAM_GROUPS)}
+FROM {_DEDUP} WHERE gt IS NOT NULL AND kv IS NOT NULL GROUP BY gt, kv"""
+
 APPLICANT_SCORE_SUMMARY_SQL = f"""SELECT gt, kv, kt, count(t1) AS n, sum(t1) AS sum, avg(t1) AS mean,
  quantile_cont(t1, 0.5) AS median, min(t1) AS min, max(t1) AS max, stddev_samp(t1) AS std,
  quantile_cont(t1, 0.25) AS q1, quantile_cont(t1, 0.75) AS q3

@@ -89,8 +89,31 @@ def passenger_survival_rates(spark: SparkSession, root: str,
     return stats.group_rate(passengers(spark, root), "survived", list(keys))
 
 
+def passenger_title_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Survival rate with a 95% normal interval per title taken from the name, and class."""
+    titled = passengers(spark, root).withColumn("title", title_of(F.col("name"))).where("title is not null")
+    return titled.groupBy("title", "pclass").agg(F.count_if(F.col("survived") == 1).alias("survivors"), *stats.rate_figures(
+        "survived")).select("title", "pclass", "n", "survivors", "rate", "lo", "hi")
+
+
+def passenger_survival_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Survival rate with an interval by age group within each sex, by family size and by fare quarter.
+
+    The quarters are cut at exact fares: equal fares share a quarter, however skewed fares are."""
+    df = passengers(spark, root)
+    cuts = stats.quantiles(df, "fare", (0.25, 0.5, 0.75), interpolate=False).first()
+    quarter = F.when(F.col("fare").isNotNull(), sum(((F.col("fare") > c).cast("int") for c in (cuts["q"] if cuts else ())), F.lit(1)))
+    sex = F.coalesce("sex_code", "sex")
+    levels = {"age_group": (F.col("age_group"), sex), "family_size": (F.col("family_size"), None), "fare_quarter": (quarter, None)}
+    factors = F.array(*[F.struct(F.lit(name).alias("factor"), level.cast("string").alias("level"),
+                                 (F.lit(None).cast("string") if by is None else by).alias("sex"))
+                        for name, (level, by) in levels.items()])
+    stacked = passenger_features(df).select("survived", F.explode(factors).alias("f")).select("survived", "f.*")
+    return stacked.where("level is not null").groupBy("factor", "level", "sex").agg(*stats.rate_figures("survived"))
+
+
 def passenger_class_sex_crosstab(spark: SparkSession, root: str) -> DataFrame:
-    counts = stats.value_counts_by(passengers(spark, root).dropna(subset=["pclass", "sex"]), "pclass", "sex")
+    counts = stats.value_counts_by(passengers(spark, root), "pclass", "sex")
     w = Window.partitionBy("value")
     return counts.select(
         F.col("value").cast("int").alias("pclass"), "sex", "n",
@@ -181,8 +204,13 @@ PASSENGER_SURVIVAL_RATES_SQL = """SELECT pclass, sex, embarked, count(*) AS n, a
 FROM passengers WHERE pclass IS NOT NULL AND sex IS NOT NULL AND embarked IS NOT NULL
 GROUP BY pclass, sex, embarked"""
 
-PASSENGER_CLASS_SEX_CROSSTAB_SQL = """WITH d AS (SELECT * FROM passengers WHERE pclass IS NOT NULL AND sex IS NOT NULL),
-c AS (SELECT DISTINCT pclass FROM d), s AS (SELECT DISTINCT sex FROM d),
+PASSENGER_TITLE_SURVIVAL_SQL = """WITH t AS (SELECT *, nullif(regexp_extract(name, '\\b(Mr|Mrs|Miss|Master)\\.', 1), '') AS title FROM passengers)
+SELECT title, pclass, count(*) AS n, count(*) FILTER (WHERE survived = 1) AS survivors, avg(survived) AS rate,
+ avg(survived) - 1.96 * stddev_samp(survived) / sqrt(count(*)) AS lo, avg(survived) + 1.96 * stddev_samp(survived) / sqrt(count(*)) AS hi
+FROM t WHERE title IS NOT NULL GROUP BY title, pclass"""
+
+PASSENGER_CLASS_SEX_CROSSTAB_SQL = """WITH d AS (SELECT * FROM passengers),
+c AS (SELECT DISTINCT pclass FROM d WHERE pclass IS NOT NULL), s AS (SELECT DISTINCT sex FROM d WHERE sex IS NOT NULL),
 n AS (SELECT pclass, sex, count(*) AS n FROM d GROUP BY 1, 2),
 g AS (SELECT c.pclass, s.sex, coalesce(n.n, 0)::BIGINT AS n FROM c CROSS JOIN s
       LEFT JOIN n ON n.pclass = c.pclass AND n.sex = s.sex)
@@ -244,3 +272,14 @@ FROM b"""
 PASSENGER_ANY_FIELD_MATCH_SQL = "SELECT passenger_id, name FROM passengers WHERE " + " OR ".join(
     f"coalesce(regexp_matches(CAST({c} AS VARCHAR), 'Mme'), false)" for c in
     ("passenger_id", "survived", "pclass", "name", "sex", "age", "sibsp", "parch", "ticket", "fare", "cabin", "embarked"))
+
+PASSENGER_SURVIVAL_FACTORS_SQL = f"""WITH q AS (SELECT quantile_disc(fare, 0.25) AS c1, quantile_disc(fare, 0.5) AS c2, quantile_disc(fare, 0.75) AS c3
+  FROM passengers),
+f AS (SELECT p.survived, p.sex, p.fare, t.sex_code, t.age_group, t.family_size, q.* FROM passengers p
+  JOIN ({PASSENGER_FEATURE_TABLE_SQL}) t ON t.passenger_id = p.passenger_id CROSS JOIN q),
+s AS (SELECT 'age_group' AS factor, age_group AS level, coalesce(sex_code, sex) AS sex, survived FROM f
+ UNION ALL SELECT 'family_size', CAST(family_size AS VARCHAR), NULL, survived FROM f
+ UNION ALL SELECT 'fare_quarter', CASE WHEN fare <= c1 THEN '1' WHEN fare <= c2 THEN '2' WHEN fare <= c3 THEN '3' WHEN fare > c3 THEN '4' END,
+  NULL, survived FROM f)
+SELECT factor, level, sex, count(*) AS n, avg(survived) AS rate, avg(survived) - 1.96 * stddev_samp(survived) / sqrt(count(*)) AS lo,
+ avg(survived) + 1.96 * stddev_samp(survived) / sqrt(count(*)) AS hi FROM s WHERE level IS NOT NULL GROUP BY ALL"""
