@@ -103,18 +103,23 @@ def fit_logistic(slots: np.ndarray, first: np.ndarray, clean: np.ndarray, passes
     deviation = np.sqrt(np.maximum(seen, 1) * rate * (1 - rate) * np.maximum(1 - seen / n, 1e-9))
     telling = np.abs(seen_clean - seen * rate) > TELLING * deviation
     telling[WORD_SLOTS:] = True
-    kept = [telling[slots[first[a]:first[b]]] for a, b in blocks]
-    doc = np.concatenate([np.repeat(np.arange(a, b), np.diff(first[a:b + 1]))[k] for (a, b), k in zip(blocks, kept)])
-    slots = np.concatenate([slots[first[a]:first[b]][k].astype(np.int64) for (a, b), k in zip(blocks, kept)])
-    weights, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
+    # Telling features are numbered anew, so that what the steps work on is small.
+    number, parts = (np.cumsum(telling) - 1).astype(np.int32), []
+    for a, b in blocks:
+        part = slots[first[a]:first[b]]
+        kept = telling[part]
+        parts.append((a, b, number[part[kept]], np.repeat(np.arange(b - a, dtype=np.int32), np.diff(first[a:b + 1]))[kept]))
+    weights, mean, square = np.zeros((3, number[-1] + 1))
     for step in range(1, passes + 1):
-        odds = np.bincount(doc, weights[slots], minlength=n) + weights[-1]
+        odds = np.concatenate([np.bincount(doc, weights[part], minlength=b - a) for a, b, part, doc in parts]) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - clean
-        slope = np.bincount(slots, error[doc], minlength=size) / n + penalty * weights
+        slope = sum(np.bincount(part, error[a:b][doc], minlength=len(weights)) for a, b, part, doc in parts) / n + penalty * weights
         slope[-1] = error.mean()
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         weights -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
-    return weights
+    out = np.zeros(size)
+    out[telling] = weights
+    return out
 
 
 class QualityModel:
@@ -153,6 +158,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     if not 0 < clean.sum() < len(clean):
         return None
     slots, first = W.text_buffer(rows["slots"].cast(pa.large_binary()).combine_chunks())
+    del rows
     return QualityModel(fit_logistic(slots.view(np.int32), first // 4, clean), float(clean.mean()))
 
 
