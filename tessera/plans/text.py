@@ -3,22 +3,24 @@ sentences, frequencies, n-grams, concordance lines, contexts and collocations.
 
 Tokens are produced line by line, so the regular-expression work of one long
 book spreads over many tasks; positions come from distributed running offsets.
-Neighbouring tokens are found by equi-joins on (book_id, position), never by a
-window over a whole book.
+Neighbouring tokens are found in blocks of consecutive places that overlap by a few
+tokens, never by a window over a whole book.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, has_letter, has_letter_or_digit, occurrences, tokens
 from tessera.operators.order import running_offset, top_k_per_group
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 LINE_BLOCK = 1024
+NEIGHBOUR_BLOCK = 1 << 16  # consecutive tokens of a book among which neighbours are found
 
 
 def books(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +40,12 @@ def book_tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_table(books(spark, root))
 
 
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The books' tokens, written once for jobs that use them several times."""
+    checkpoint_root(spark)
+    return book_tokens(spark, root).checkpoint()
+
+
 def _enders(toks: DataFrame) -> DataFrame:
     return toks.withColumn("is_end", (~has_letter_or_digit(F.col("token")) & F.col("token").rlike(r"[.!?]")))
 
@@ -45,7 +53,7 @@ def _enders(toks: DataFrame) -> DataFrame:
 def book_sentences(spark: SparkSession, root: str) -> DataFrame:
     """Sentences as tokens joined by spaces. A sentence ends after a punctuation
     token containing '.', '!' or '?'; its number is the count of earlier enders."""
-    toks = _enders(book_tokens(spark, root))
+    toks = _enders(stored_tokens(spark, root))
     numbered = running_offset(toks, ["book_id"], "pos", F.col("is_end").cast("long"), "sentence_no", 65536)
     grouped = numbered.groupBy("book_id", "sentence_no").agg(
         F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("t"))
@@ -59,8 +67,6 @@ def _lower_terms(toks: DataFrame) -> DataFrame:
 
 def top_terms(terms: DataFrame, k: int, col: str = "term") -> DataFrame:
     """The k most frequent values of ``col``, ties by value, ranked 1..k."""
-    from pyspark.sql import Window
-
     counts = terms.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col(col).asc()).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("n").desc(), F.col(col).asc())).cast("int")
@@ -100,28 +106,28 @@ def _reindexed(kept: DataFrame) -> DataFrame:
 
 
 def _follow(seq: DataFrame, steps: int, value: str = "term") -> DataFrame:
-    """Join each row of (book_id, idx, value) with the values at idx+1..idx+steps."""
-    out = seq.select("book_id", "idx", F.col(value).alias("w0"))
-    for s in range(1, steps + 1):
-        nxt = seq.select(F.col("book_id").alias(f"b{s}"), (F.col("idx") - s).alias(f"i{s}"), F.col(value).alias(f"w{s}"))
-        out = out.join(nxt, (out["book_id"] == nxt[f"b{s}"]) & (out["idx"] == nxt[f"i{s}"])).drop(f"b{s}", f"i{s}")
-    return out
+    """Each row of (book_id, idx, value) with the values at idx (w0) to idx+steps, null beyond the end of the book.
+
+    Rows are dealt to blocks of consecutive places; the first few of a block also end the block before it. So one
+    shuffle brings neighbours together, and no window spans a whole book."""
+    block = F.floor(F.col("idx") / F.lit(NEIGHBOUR_BLOCK))
+    before = F.when((F.col("idx") % NEIGHBOUR_BLOCK < steps) & (block > 0), block - 1)
+    dealt = seq.select("book_id", "idx", F.col(value).alias("w0"), F.explode(F.array_compact(F.array(block, before))).alias("block"))
+    own = Window.partitionBy("book_id", "block").orderBy("idx")
+    return dealt.withColumns({f"w{k}": F.lead("w0", k).over(own) for k in range(1, steps + 1)}).where(block == F.col("block")).drop("block")
 
 
 def ngram_frequency(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k most frequent pairs and triples of consecutive content words.
 
-    Each content word is joined with the next two in its book's filtered sequence
-    (equi-joins on book and index); pairs and triples are counted in one
-    aggregation and ranked per length with a per-task top-k before the shuffle."""
-    seq = _reindexed(content_terms(book_tokens(spark, root))).select("book_id", "idx", "term")
-    nxt = [seq.select(F.col("book_id").alias(f"b{s}"), (F.col("idx") - s).alias(f"i{s}"), F.col("term").alias(f"w{s}"))
-           for s in (1, 2)]
-    out = seq.join(nxt[0], (seq["book_id"] == nxt[0]["b1"]) & (seq["idx"] == nxt[0]["i1"]))
-    out = out.join(nxt[1], (out["book_id"] == nxt[1]["b2"]) & (out["idx"] == nxt[1]["i2"]), "left")
+    Each content word meets the next two in its book's filtered sequence; pairs and
+    triples are counted in one aggregation and ranked per length with a per-task
+    top-k before the shuffle."""
+    seq = _reindexed(content_terms(stored_tokens(spark, root)))
+    out = _follow(seq, 2).where("w1 is not null")
     grams = out.select(F.explode(F.array(
-        F.struct(F.lit(2).alias("n"), F.concat_ws(" ", "term", "w1").alias("gram")),
-        F.struct(F.lit(3).alias("n"), F.when(F.col("w2").isNotNull(), F.concat_ws(" ", "term", "w1", "w2"))
+        F.struct(F.lit(2).alias("n"), F.concat_ws(" ", "w0", "w1").alias("gram")),
+        F.struct(F.lit(3).alias("n"), F.when(F.col("w2").isNotNull(), F.concat_ws(" ", "w0", "w1", "w2"))
                  .alias("gram")))).alias("g")).select("g.n", "g.gram").where(F.col("gram").isNotNull())
     counts = grams.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("count"))
     top = top_k_per_group(counts, ["n"], [F.col("count").desc(), F.col("gram").asc()], k)
@@ -147,7 +153,7 @@ def concordance(spark: SparkSession, root: str, word: str | None = None, width:
                 span: int = 10) -> DataFrame:
     """Every occurrence of ``word`` (ignoring case) with a fixed-width context line."""
     word = word or most_frequent_content_word(spark, root)
-    toks = book_tokens(spark, root)
+    toks = stored_tokens(spark, root)
     matches = toks.where(F.lower("token") == F.lit(word.lower() if word else None))
     around = _window_tokens(toks, matches.select("book_id", "pos"), span)
     ctx = around.groupBy("book_id", "pos").agg(
@@ -168,12 +174,8 @@ def concordance(spark: SparkSession, root: str, word: str | None = None, width:
 
 
 def _contexts(seq: DataFrame) -> DataFrame:
-    """(book_id, idx, term, left, right) for every item that has both neighbours."""
-    prev = seq.select(F.col("book_id").alias("pb"), (F.col("idx") + 1).alias("pi"), F.col("term").alias("left"))
-    nxt = seq.select(F.col("book_id").alias("nb"), (F.col("idx") - 1).alias("ni"), F.col("term").alias("right"))
-    out = seq.join(prev, (seq["book_id"] == prev["pb"]) & (seq["idx"] == prev["pi"]))
-    out = out.join(nxt, (out["book_id"] == nxt["nb"]) & (out["idx"] == nxt["ni"]))
-    return out.select("book_id", "idx", "term", "left", "right")
+    """(book_id, idx of the left neighbour, term, left, right) for every item that has both neighbours."""
+    return _follow(seq, 2).where("w2 is not null").select("book_id", "idx", F.col("w1").alias("term"), F.col("w0").alias("left"), F.col("w2").alias("right"))
 
 
 def common_contexts(spark: SparkSession, root: str, words: Sequence[str] | None = None, k: int = 20) -> DataFrame:
@@ -185,8 +187,6 @@ def common_contexts(spark: SparkSession, root: str, words: Sequence[str] | None
     ctx = _contexts(toks).where(F.col("term").isin(words))
     per = ctx.groupBy("left", "right").agg(F.count(F.lit(1)).alias("n"),
                                            F.countDistinct("term").alias("n_words"))
-    from pyspark.sql import Window
-
     kept = per.where(F.col("n_words") == len(set(words)))
     top = kept.orderBy(F.col("n").desc(), "left", "right").limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("n").desc(), "left", "right")).cast("int")
@@ -197,14 +197,12 @@ def similar_words(spark: SparkSession, root: str, word: str | None = None, k: in
     """Words ranked by the number of distinct (left, right) contexts they share with
     ``word``, over the letters-only lower-cased token sequence."""
     word = (word or most_frequent_content_word(spark, root) or "").lower()
-    toks = book_tokens(spark, root).where(F.col("token").rlike(r"^\p{L}+$"))
+    toks = stored_tokens(spark, root).where(F.col("token").rlike(r"^\p{L}+$"))
     seq = _reindexed(_lower_terms(toks)).select("book_id", "idx", "term")
     ctx = _contexts(seq).select("term", "left", "right").distinct()
     seed = ctx.where(F.col("term") == word).select("left", "right")
     shared = ctx.where(F.col("term") != word).join(seed, ["left", "right"], "left_semi")
     counts = shared.groupBy("term").agg(F.count(F.lit(1)).alias("shared"))
-    from pyspark.sql import Window
-
     top = counts.orderBy(F.col("shared").desc(), "term").limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("shared").desc(), "term")).cast("int").alias("rank"),
                       F.col("term").alias("word"), "shared")
@@ -218,11 +216,11 @@ def collocations(spark: SparkSession, root: str, k: int = 20, min_count: int = 2
                  stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """Adjacent token pairs ranked by Dunning's log-likelihood ratio G2, over pairs
     seen at least ``min_count`` times whose tokens are long enough and not stop words."""
-    toks = book_tokens(spark, root)
+    toks = stored_tokens(spark, root)
     n_total = toks.count()
     unigrams = toks.groupBy("token").agg(F.count(F.lit(1)).alias("c"))
     seq = toks.select("book_id", F.col("pos").alias("idx"), F.col("token").alias("term"))
-    pairs = _follow(seq, 1).select(F.col("w0").alias("w1"), F.col("w1").alias("w2"))
+    pairs = _follow(seq, 1).where("w1 is not null").select(F.col("w0").alias("w1"), F.col("w1").alias("w2"))
 
     def ok(c: Column) -> Column:
         return (F.length(c) >= min_len) & ~F.lower(c).isin(list(stop_words))
@@ -242,8 +240,6 @@ def collocations(spark: SparkSession, root: str, k: int = 20, min_count: int = 2
     g2 = F.lit(2.0) * (_xlogx_ratio(o11, r1 * c1 / N) + _xlogx_ratio(o12, r1 * c2 / N)
                        + _xlogx_ratio(o21, r2 * c1 / N) + _xlogx_ratio(o22, r2 * c2 / N))
     scored = j.select("w1", "w2", "n", g2.alias("g2"))
-    from pyspark.sql import Window
-
     top = scored.orderBy(F.col("g2").desc(), "w1", "w2").limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("g2").desc(), "w1", "w2")).cast("int").alias("rank"),
                       "w1", "w2", "n", "g2")

@@ -146,3 +146,18 @@ def test_vocabularies(spark, root, book_toks):
     absent = sorted((b, i, t.lower()) for b, toks in book_toks.items() for i, t in enumerate(toks)
                     if regex.search(r"\p{L}", t) and t.lower() not in rw)
     assert sorted(tuple(r) for r in R.book_words_absent_from_reviews(spark, root).collect()) == absent
+
+
+def test_neighbours_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(T, "NEIGHBOUR_BLOCK", 3)
+    rows = [(b, i, f"{b}{i}") for b, n in (("x", 8), ("y", 1), ("z", 3)) for i in range(n)]
+    found = {(r.w0, r.w1, r.w2) for r in T._follow(spark.createDataFrame(rows, "book_id string, idx long, term string"), 2).collect()}
+    terms = {t for _, _, t in rows}
+    want = {(t, *[n if n in terms else None for n in (f"{b}{i + 1}", f"{b}{i + 2}")]) for b, i, t in rows}
+    assert found == want
+
+
+def test_counting_words_needs_no_join(spark):
+    for job in (T.word_frequency, T.content_word_frequency, T.long_and_suffix_words):
+        plan = job(spark, data_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Window" not in plan.split("Aggregate")[-1]
