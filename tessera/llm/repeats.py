@@ -251,4 +251,5 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What removing all repeated 400-byte passages takes from each document and leaves of it."""
     cleaned = without_repeats(read_table(spark, root, "documents"))
     return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
-                          F.size("removed").cast("long").alias("n_spans"), F.sha2("remaining", 256).alias("kept_sha256"))
+                          F.size("removed").cast("long").alias("n_spans"), F.sha2("remaining", 256).alias("kept_sha256"),
+                          (F.size("removed") > 0).alias("has_repeats"))
