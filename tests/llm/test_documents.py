@@ -114,6 +114,34 @@ def test_private_data_without_digits(spark):
     assert [masked[i] for i in (0, 4, 5, 6)] == ["please write to <email> today", "please write to <id> today", "<id> and more", "the token: <id> then"]
 
 
+def test_patterns_are_learned_until_nothing_is_new(spark):
+    """Three steps from the seeds, each known through the one before. All names and numbers are made up."""
+    steps = {"login": [f"S{i}-kx{i}77" for i in range(8)] + [f"A{i}-kx{i}77" for i in range(5)],
+             "account": [f"A{i}-kx{i}77" for i in range(5)] + [f"B{i}-kx{i}77" for i in range(3)],
+             "member": [f"B{i}-kx{i}77" for i in range(3)] + ["C0-kx077", "C1-kx177"], "page": [f"D{i}-kx{i}77" for i in range(9)]}
+    rows = [f"password: S{i}-kx{i}77 here" for i in range(8)] + [f"{word} {value} here" for word, values in steps.items() for value in values]
+    masked = texts(private_data.mask_private_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    for i, row in enumerate(rows):
+        assert masked[i] == (row if row.startswith("page") else re.sub(r"\S+ here", "<id> here", row))
+
+
+def test_fixed_forms_of_a_long_text(spark):
+    """Against plain regular expressions, on thousands of made-up matches in one text."""
+    draw = random.Random(5)
+    parts = ["é", "word", "a.b@c.de", "x@y.z.", "10.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-9999", "7", '"q@r.st",']
+    text = " ".join(draw.choices(parts, k=6000))
+    luhn = lambda d: sum(x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(map(int, reversed(d)))) % 10 == 0
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15)}
+    expected = sorted((m.start(), private_data.KINDS.index(kind), m.end()) for kind, (form, valid) in rules.items()
+                      for m in re.finditer(form, text) if valid(m.group()))
+    row = private_data.find_private_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [tuple(s) for s in row.fixed] == expected and len(expected) > 1000
+
+
 def test_language_model_sums_to_one(spark, docs):
     """Against the plain definition, with more distinct words than any list of frequent ones holds."""
     many = " ".join(f"w{i}" for i in range(17_000))  # made up
