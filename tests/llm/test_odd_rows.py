@@ -77,6 +77,14 @@ def test_one_of_repeated_and_near_rows_stays(spark, odd_docs):
     assert sorted(i for i in kept if i is not None) == [1, *range(3, 9)] and kept.count(None) == 2
 
 
+def test_near_rows_are_told_by_id_and_text(spark):
+    """A text that shares its id with a copy stays; of near copies without an id one stays."""
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(1, PROSE), (2, PROSE + " more"), (2, "a text of its own that nobody copied"), (None, other), (None, other + " end")]
+    kept = stage("near duplicates")(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in kept if r.doc_id} == {rows[0], rows[2]} and len(kept) == 3
+
+
 def test_rows_without_id_are_masked(spark, odd_docs):
     masked = {r.text for r in stage("private data")(spark, odd_docs, "").collect()}
     assert {"write to <email> soon", "<card>", None, ""} <= masked
