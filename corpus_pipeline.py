@@ -31,14 +31,19 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; of repeated rows, one."""
-    groups = near_duplicates(docs).checkpoint()
-    surplus = groups.where("not kept").select("doc_id").distinct()
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    # Rows are told by id and text: those without an id take part, and different texts under one id are judged apart.
+    key = F.xxhash64("doc_id", "text")
+    rows = docs.select(key.alias("row"), "doc_id", "text")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id").checkpoint()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    stay = groups.join(rows.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    surplus = groups.join(stay, "row", "left_anti").select(F.col("row").alias("__row")).distinct()
+    kept = docs.withColumn("__row", key).join(surplus, "__row", "left_anti")
+    repeated = groups.groupBy(F.col("row").alias("__row")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__row")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+        return kept.select(docs.columns)
+    once = kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return kept.join(repeated, "__row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

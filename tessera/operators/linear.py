@@ -28,25 +28,35 @@ class NormalEquations:
         return np.linalg.pinv(self.xtx, rcond=1e-12, hermitian=True) @ self.xty
 
 
-def cross_products(df: DataFrame, columns: Sequence[Column]) -> tuple[int, np.ndarray]:
-    """The number of rows and the matrix of summed products of every two columns (no nulls).
+def grouped_cross_products(df: DataFrame, group: Column, columns: Sequence[Column]) -> dict[int, np.ndarray]:
+    """Per group number the summed products of every two columns, a column of ones standing first (no nulls).
 
-    Each task multiplies its rows as matrices and hands on one matrix; Spark adds these up."""
-    width = len(columns)
+    Each task multiplies its rows as matrices and hands on one matrix per group; Spark adds these up. Groups must be few."""
+    width = len(columns) + 1
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width + 1, width + 1))
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            rows = np.column_stack([np.ones(batch.num_rows), *[c.to_numpy(zero_copy_only=False) for c in batch.columns]])
-            total += rows.T @ rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
-
-    values = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
-    sums = values.mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect()
-    total = np.zeros((width + 1) ** 2)
-    for r in sums:
-        total[r["cell"]] = r["value"]
-    total = total.reshape(width + 1, width + 1)
+            groups, *values = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            rows = np.column_stack([np.ones(batch.num_rows), *values])
+            for g in np.unique(groups).tolist():
+                part = rows[groups == g]
+                totals[g] = totals.get(g, 0.0) + part.T @ part
+        for g, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(total.size, g)), pa.array(np.arange(total.size)), pa.array(total.ravel())],
+                                             ["group", "cell", "value"])
+
+    values = df.select(group.cast("long").alias("group"), *[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    sums = values.mapInArrow(multiply, "group long, cell long, value double").groupBy("group", "cell").agg(F.sum("value").alias("value"))
+    found: dict[int, np.ndarray] = {}
+    for r in sums.collect():
+        found.setdefault(r["group"], np.zeros(width * width))[r["cell"]] = r["value"]
+    return {g: total.reshape(width, width) for g, total in found.items()}
+
+
+def cross_products(df: DataFrame, columns: Sequence[Column]) -> tuple[int, np.ndarray]:
+    """The number of rows and the matrix of summed products of every two columns (no nulls)."""
+    total = grouped_cross_products(df, F.lit(0), columns).get(0, np.zeros((len(columns) + 1,) * 2))
     return int(round(total[0, 0])), total[1:, 1:]
 
 

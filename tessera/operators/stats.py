@@ -307,7 +307,7 @@ def group_rate(df: DataFrame, outcome: str, keys: Sequence[str], z: float = 1.96
 
 
 def running_counts(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Every different value of each group with ``through``, the rows of its group up to and with it, and ``total``.
+    """Every different value of each group with ``n``, its rows, ``through``, the rows of its group up to and with it, and ``total``.
 
     Counts per value are dealt out by ranges of keys and values, and added up in each range; the totals of the
     ranges before it come on top. So a group of any size is spread over many tasks. Null values don't count."""
@@ -324,7 +324,7 @@ def running_counts(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataF
                          (F.sum("size").over(group.orderBy("range")) - F.col("size")).alias("before"))
     own = F.sum("n").over(Window.partitionBy(*keys, "range").orderBy(value))
     return join_group_table(ranged, before, [*keys, "range"]).select(
-        *keys, value, (F.col("before") + own).alias("through"), "total")
+        *keys, value, "n", (F.col("before") + own).alias("through"), "total")
 
 
 def quantiles(df: DataFrame, value: str, fractions: Sequence[float], keys: Sequence[str] = (), interpolate: bool = True) -> DataFrame:

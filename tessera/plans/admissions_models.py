@@ -4,6 +4,9 @@ with fitted preprocessing."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -16,7 +19,7 @@ from tessera.functions.keys import split_label
 from tessera.functions.modeling import LinearPipeline
 from tessera.functions.scores import pass_flag, unweighted_score
 from tessera.operators.clean import column_means
-from tessera.operators.linear import normal_equations
+from tessera.operators.linear import grouped_cross_products, normal_equations
 from tessera.operators.order import exact_split
 from tessera.plans.admissions import applicant_records
 from tessera.session import output_path, path_exists
@@ -126,6 +129,66 @@ def admissions_dh1_metrics(spark: SparkSession, root: str) -> DataFrame:
     return regression_metrics(admissions_dh1_regression(spark, root))
 
 
+# ---------------------------------------------------------------- which year's marks predict the entrance mark
+
+YEARS = range(1, 7)
+SUBJECTS = "tlhsvxdn"
+FOLDS = 5
+
+
+def _around(sums: np.ndarray, means: np.ndarray, mean_y: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Products of the marks with each other, of the marks with the target, and of the target with itself, all around
+    the given means. A missing mark stands at the mean and adds nothing.
+
+    ``sums`` are cross products of: one, the marks (0 where missing), whether each is there, and the target."""
+    k = len(means)
+    marks, there = slice(1, k + 1), slice(k + 1, 2 * k + 1)
+    crossed = sums[marks, there] * means
+    own = sums[marks, marks] - crossed - crossed.T + np.outer(means, means) * sums[there, there]
+    with_y = sums[marks, -1] - means * sums[there, -1] - mean_y * (sums[marks, 0] - means * sums[there, 0])
+    return own, with_y, float(sums[-1, -1] - 2 * mean_y * sums[-1, 0] + mean_y ** 2 * sums[0, 0])
+
+
+def fold_error(train: np.ndarray, test: np.ndarray, sets: Sequence[Sequence[int]]) -> list[float]:
+    """Summed squared errors on the ``test`` sums of a ridge fit on the ``train`` sums, for each set of marks."""
+    n, k = train[0, 0], len(train) // 2 - 1
+    present = train[k + 1:2 * k + 1, 0]
+    means = np.where(present > 0, train[1:k + 1, 0] / np.maximum(present, 1), 0.0)
+    mean_y = train[-1, 0] / n
+    own, with_y, _ = _around(train, means, mean_y)
+    held, held_y, squares = _around(test, means, mean_y)
+    variance = np.diag(own) / n
+    scale = np.where(variance > 1e-12 * (1 + means ** 2), np.sqrt(np.maximum(variance, 0)), 1.0)
+    errors = []
+    for chosen in sets:
+        at, s = np.ix_(chosen, chosen), scale[chosen]
+        weights = np.linalg.solve(own[at] / np.outer(s, s) + np.eye(len(chosen)), with_y[chosen] / s) / s
+        errors.append(max(squares - 2 * weights @ held_y[chosen] + weights @ held[at] @ weights, 0.0))
+    return errors
+
+
+def entrance_mark_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Which school year's marks predict the first entrance mark best, by the error on applicants left out of the fit.
+
+    One pass sums the cross products of all marks per fold. Fits and errors follow from these sums, so no number of
+    marks or folds reads the applicants again. Without applicants to learn from, the errors are null."""
+    records = applicant_records(spark, root).where("dh1 is not null")
+    names = [f"{subject}{year}" for year in YEARS for subject in SUBJECTS]
+    columns = [*[F.coalesce(c, F.lit(0.0)) for c in names], *[F.col(c).isNotNull() for c in names], F.col("dh1")]
+    folds = grouped_cross_products(records, F.pmod("stt", F.lit(FOLDS)), [c.cast("double") for c in columns])
+    width = len(SUBJECTS)
+    sets = {str(year): range(i * width, (i + 1) * width) for i, year in enumerate(YEARS)} | {"all": range(len(names))}
+    total = sum(folds.values(), np.zeros((len(columns) + 1,) * 2))
+    n = int(round(total[0, 0]))
+    rows = [(name, n, None, None) for name in sets]
+    if len(folds) > 1:
+        errors = np.sum([fold_error(total - part, part, [list(s) for s in sets.values()]) for part in folds.values()], axis=0)
+        spread = total[-1, -1] - total[-1, 0] ** 2 / n
+        varies = spread > 1e-12 * total[-1, -1]
+        rows = [(name, n, float(np.sqrt(e / n)), float(1 - e / spread) if varies else None) for name, e in zip(sets, errors)]
+    return spark.createDataFrame(rows, "marks string, n long, rmse double, r2 double")
+
+
 ADMISSIONS_PASS_FLAGS_SQL = """WITH d AS (SELECT DISTINCT * FROM applicants)
 SELECT stt, coalesce(t1, (SELECT avg(t1) FROM d)) AS t1, l1, h1,
  CASE WHEN (dh1 + dh2 + dh3) / 3.0 >= 5 THEN 1 WHEN (dh1 + dh2 + dh3) / 3.0 < 5 THEN 0 END AS kqxt FROM d"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import split_label
 from tessera.functions.modeling import Standardizer
-from tessera.operators.linear import cross_products, subset_fits
+from tessera.operators.linear import cross_products, linear_prediction, subset_fits
 from tessera.operators.network import Architecture, Optimizer
 from tessera.operators.training import prepare_shards, score_rows, shard_count, train_data_parallel
 from tessera.session import output_path
@@ -43,19 +43,31 @@ def car_feature_scaling(spark: SparkSession, root: str, params_path: str | None
     return out.withColumn("restored_km", sc.inverse("km", F.col("z_km")))
 
 
-def car_price_variable_selection(spark: SparkSession, root: str) -> DataFrame:
-    """The price fitted on every combination of the features, ranked by adjusted R squared.
+def _priced(spark: SparkSession, root: str) -> DataFrame:
+    """Listings with a price and all features."""
+    return listings(spark, root).dropna(subset=FEATURES + [TARGET])
 
-    One pass sums the cross products of all features; the 127 fits are solved from parts of that matrix."""
-    rows = listings(spark, root).dropna(subset=FEATURES).where(F.col(TARGET).isNotNull())
+
+def _price_products(rows: DataFrame) -> tuple[list[float], int, np.ndarray, np.ndarray]:
+    """Means of the features and the price, the number of rows, cross products around the means, and each column's
+    spread (infinite for a constant column, so that it drops out)."""
     columns = FEATURES + [TARGET]
-    means = rows.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    found = rows.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    means = [float(found[c] or 0.0) for c in columns]
     # Taking off the means first keeps the digits of columns that vary little.
-    n, products = cross_products(rows, [F.col(c) - F.lit(means[c]) for c in columns])
+    n, products = cross_products(rows, [F.col(c) - F.lit(m) for c, m in zip(columns, means)])
     spread = np.sqrt(np.diag(products))
-    scale = np.where(spread > 1e-9 * np.abs([means[c] or 0.0 for c in columns]) * max(n, 1) ** 0.5, spread, np.inf)
+    return means, n, products, np.where(spread > 1e-9 * np.abs(means) * max(n, 1) ** 0.5, spread, np.inf)
+
+
+def car_price_variable_selection(spark: SparkSession, root: str) -> DataFrame:
+    """The price fitted on every combination of the features, ranked by adjusted R squared.
+
+    One pass sums the cross products of all features; the 127 fits are solved from parts of that matrix."""
+    _, n, products, scale = _price_products(_priced(spark, root))
+    spread = np.sqrt(products[-1, -1])
     fits = []
-    for chosen, r2 in subset_fits(products / np.outer(scale, scale), float(np.isfinite(scale[-1]) and spread[-1])):
+    for chosen, r2 in subset_fits(products / np.outer(scale, scale), float(np.isfinite(scale[-1]) and spread)):
         k = len(chosen)
         adjusted = 1 - (1 - r2) * (n - 1) / (n - k - 1) if r2 is not None and n > k + 1 else None
         fits.append((",".join(FEATURES[i] for i in chosen), k, n, r2, adjusted))
@@ -65,6 +77,36 @@ def car_price_variable_selection(spark: SparkSession, root: str) -> DataFrame:
                                  "rank int, features string, k int, n long, r2 double, adj_r2 double")
 
 
+def car_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing's price as its features explain it, and how far the asked price lies from that.
+
+    ``z`` is the residual in units of its own standard error: a listing with unusual features pulls the fit towards
+    itself, which its leverage makes up for. ``sigma`` is 2 or 3 for prices more than so many errors away."""
+    rows = _priced(spark, root)
+    means, n, products, scale = _price_products(rows)
+    values, vectors = np.linalg.eigh(products[:-1, :-1] / np.outer(scale[:-1], scale[:-1]))
+    real = values > 1e-10  # the others belong to features that follow from the rest
+    # Uncorrelated directions of length one: their squares add up to a listing's leverage.
+    directions = vectors[:, real] / np.sqrt(values[real]) / scale[:-1, None]
+    slopes = directions.T @ products[:-1, -1]
+    features = [F.col(c) - F.lit(m) for c, m in zip(FEATURES, means)]
+    along = F.array(*[linear_prediction(d, features) for d in directions.T]) if len(slopes) else F.expr("cast(array() as array<double>)")
+    zero = F.lit(0.0)
+    fitted = rows.select("listing_id", TARGET, along.alias("along")).select(
+        "listing_id", TARGET,
+        (F.lit(means[-1]) + F.aggregate(F.zip_with("along", F.array(*[F.lit(float(b)) for b in slopes]), lambda u, b: u * b), zero,
+                                        lambda a, b: a + b)).alias("expected"),
+        (1 - F.lit(1.0 / max(n, 1)) - F.aggregate("along", zero, lambda a, u: a + u * u)).alias("free"))
+    off = F.col(TARGET) - F.col("expected")
+    squares = fitted.agg(F.sum(off * off)).first()[0] or 0.0
+    left = n - len(slopes) - 1
+    exact = squares <= 1e-20 * (products[-1, -1] + n * means[-1] ** 2)
+    error = F.lit(None).cast("double") if left <= 0 or exact else F.lit((squares / left) ** 0.5)
+    z = F.when(F.col("free") > 1e-9, off / (error * F.sqrt("free")))
+    return fitted.select("listing_id", TARGET, "expected", z.alias("z")).withColumn(
+        "sigma", F.when(F.abs("z") > 3, 3).when(F.abs("z") > 2, 2).otherwise(0))
+
+
 def _zx(pdf: pd.DataFrame) -> np.ndarray:
     return pdf[[f"z_{c}" for c in FEATURES]].to_numpy(dtype="float64")
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import key_uniform_sql, split_label
 from tessera.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, has_letter, occurrences, tokens
-from tessera.operators.combine import join_stored_table
+from tessera.operators.combine import join_group_table, join_stored_table
+from tessera.operators.order import top_k_per_group
 from tessera.plans.text import book_tokens, books
 from tessera.session import checkpoint_root, output_path
 from tessera.sources.tables import read_table
@@ -251,6 +252,21 @@ def review_sentiment_accuracy_of(predictions: DataFrame) -> DataFrame:
         F.avg((F.col("predicted") == F.col("category")).cast("double")).alias("accuracy"))
 
 
+def review_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The words that characterise each review best: frequent in it, and found in few others.
+
+    Texts are taken apart once; the counts per review are stored and joined with the reviews per word."""
+    checkpoint_root(spark)
+    table = reviews(spark, root)
+    words = table.select("review_id", F.explode(tokens(F.col("text"))).alias("token")).where(has_letter(F.col("token")))
+    counts = words.groupBy("review_id", F.lower("token").alias("word")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"))
+    score = F.round(F.col("n") * F.log(F.lit(float(table.count())) / F.col("n_reviews")), 6)
+    scored = join_group_table(counts, spread, ["word"]).withColumn("score", score).where("score > 0")
+    return top_k_per_group(scored, ["review_id"], [F.col("score").desc(), "word"], k).select(
+        "review_id", "rank", "word", "n", "n_reviews", "score")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _REVIEW_TOKENS = f"(SELECT review_id, fileid, category, regexp_extract_all(text, '{TOKEN_PATTERN}') AS toks FROM reviews)"
@@ -335,3 +351,9 @@ SELECT book_id, CAST(sentence_no AS BIGINT) AS sentence_no, CAST(n_known AS INTE
 
 REVIEW_SENTIMENT_ACCURACY_SQL = f"""SELECT split, count(*) AS n, avg((predicted = category)::DOUBLE) AS accuracy
 FROM ({REVIEW_SENTIMENT_TRAINING_SQL}) GROUP BY split"""
+
+REVIEW_KEYWORDS_SQL = f"""WITH t AS (SELECT review_id, unnest(toks) AS t FROM {_REVIEW_TOKENS}),
+c AS (SELECT review_id, lower(t) AS word, count(*) AS n FROM t WHERE regexp_matches(t, '\\p{{L}}') GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS n_reviews, round(n * ln((SELECT count(*) FROM reviews) / n_reviews), 6) AS score FROM c)
+SELECT review_id, (row_number() OVER (PARTITION BY review_id ORDER BY score DESC, word))::INT AS rank, word, n, n_reviews, score
+FROM s WHERE score > 0 QUALIFY rank <= 10"""
