@@ -26,7 +26,7 @@ from tessera.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
-GROUP_DOCUMENTS = 16384
+GROUP_CHARACTERS = 1 << 23
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>, lot long"
 
@@ -118,15 +118,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_LENGTH,
-                   group_documents: int = GROUP_DOCUMENTS, keep_ids: bool = True) -> DataFrame:
+                   group_characters: int = GROUP_CHARACTERS, keep_ids: bool = True) -> DataFrame:
     """Pieces of all documents with their place: sequence_id and offset.
 
-    Documents are dealt at random to groups of about ``group_documents``, so group
-    sizes stay the same however large the table is. Sequences are padded to
+    Documents are dealt at random to groups of about ``group_characters`` of text, so a
+    group takes the same memory however many or long the documents are. Sequences are padded to
     ``capacity`` by the reader; one whose length is a power of two may stay as it is.
     """
-    groups = -(-docs.count() // group_documents) or 1
-    lot = F.pmod(F.xxhash64("doc_id", F.lit("lot")), F.lit(groups))
+    size = docs.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1)).first()[0] or 0
+    groups = -(-size // group_characters) or 1
+    lot = F.pmod(F.xxhash64("doc_id", "text", F.lit("lot")), F.lit(groups))
     pieces = cut_documents(docs.select("doc_id", "text", lot.alias("lot")), tokenizer_dir or os.environ["TOKENIZER_DIR"],
                            capacity, keep_ids)
     return pack_pieces(pieces if keep_ids else pieces.drop("ids"), capacity).drop("lot")
