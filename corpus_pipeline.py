@@ -17,6 +17,7 @@ from tessera.llm.near_documents import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.private_data import mask_private_data
 from tessera.llm.quality import clean_labels, judge_documents
+from tessera.operators.combine import join_stored_table
 from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
@@ -37,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id").checkpoint()
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     stay = groups.join(rows.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
-    surplus = groups.join(stay, "row", "left_anti").select(F.col("row").alias("__row")).distinct()
-    kept = docs.withColumn("__row", key).join(surplus, "__row", "left_anti")
+    surplus = groups.join(stay, "row", "left_anti").select(F.col("row").alias("__row")).distinct().checkpoint()
+    # Up to about a million rows to drop go to every task, which spares the texts a shuffle.
+    kept = join_stored_table(docs.withColumn("__row", key), surplus, ["__row"], "left_anti", row_limit=1 << 20)
     repeated = groups.groupBy(F.col("row").alias("__row")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__row")
     if repeated.isEmpty():
         return kept.select(docs.columns)
