@@ -22,15 +22,15 @@ def row_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_ind
     from a sample and would not repeat across recomputations. A first pass counts
     the rows of each partition (one number per partition reaches the driver); the
     running offsets go back into the plan as a literal map keyed by partition id,
-    so the numbering pass needs no join. ``order`` must be a total order.
+    so the numbering pass needs no join. ``order`` must be a total order. Unless
+    ``partitions`` is given, Spark's shuffle settings and the data's size set their number.
     """
     from tessera.session import checkpoint_root
 
     cols = _as_cols(order)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     checkpoint_root(df.sparkSession)
     ranged = (
-        df.repartitionByRange(max(1, n), *cols)
+        (df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols))
         .sortWithinPartitions(*cols)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())

@@ -184,7 +184,8 @@ def _pair_sums_schema(k: int) -> StructType:
     return StructType([StructField("cell", LongType()), StructField("n", DoubleType()),
                        StructField("sa", DoubleType()), StructField("saa", DoubleType()),
                        StructField("sb", DoubleType()), StructField("sbb", DoubleType()),
-                       StructField("sab", DoubleType()), StructField("low", DoubleType()), StructField("high", DoubleType())])
+                       StructField("sab", DoubleType()), StructField("low_a", DoubleType()), StructField("high_a", DoubleType()),
+                       StructField("low_b", DoubleType()), StructField("high_b", DoubleType())])
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -218,14 +219,12 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         cells = np.arange(k * k, dtype="int64")
         yield pd.DataFrame({"cell": cells, "n": n.ravel(), "sa": sa.ravel(), "saa": saa.ravel(),
                             "sb": sa.T.ravel(), "sbb": saa.T.ravel(), "sab": sab.ravel(),
-                            "low": low.ravel(), "high": high.ravel()})
+                            "low_a": low.ravel(), "high_a": high.ravel(), "low_b": low.T.ravel(), "high_b": high.T.ravel()})
 
     partial = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(partial_sums, _pair_sums_schema(k))
     sums = partial.groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "saa", "sb", "sbb", "sab")],
-                                       F.min("low").alias("low"), F.max("high").alias("high"))
-    # The other column's extremes stand in the mirrored cell.
-    mirrored = sums.select((F.col("cell") % k * k + F.floor(F.col("cell") / k)).alias("cell"), (F.col("low") < F.col("high")).alias("b_varies"))
-    sums = sums.join(mirrored, "cell")
+                                       *[F.min(c).alias(c) for c in ("low_a", "low_b")], *[F.max(c).alias(c) for c in ("high_a", "high_b")])
+    varies = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
     names = F.array(*[F.lit(c) for c in cols])
     n = F.col("n")
     cov = (F.col("sab") - F.col("sa") * F.col("sb") / n) / (n - 1)
@@ -236,7 +235,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         names[(F.col("cell") % k).cast("int")].alias("b"),
         n.cast("long").alias("n"),
         F.when(n >= 2, cov).alias("covariance"),
-        F.when((n >= 2) & (F.col("low") < F.col("high")) & F.col("b_varies") & (va > 0) & (vb > 0), cov / F.sqrt(va * vb)).alias("correlation"),
+        F.when((n >= 2) & varies & (va > 0) & (vb > 0), cov / F.sqrt(va * vb)).alias("correlation"),
     )
 
 

@@ -39,10 +39,10 @@ def shard_count(n_rows: int, min_rows_per_shard: int) -> int:
 
 
 def prepare_shards(rows: DataFrame, key: str, n_shards: int, seed: int) -> DataFrame:
-    """Hash rows into shards, fix their order inside each shard, and checkpoint the
+    """Hash rows into shards, one to a partition, fix their order inside each, and checkpoint the
     result so every epoch (and any retried task) reads the same shard contents."""
     u = key_uniform(key, seed)
-    sharded = rows.withColumn("__u", u).withColumn("__shard", F.floor(F.col("__u") * n_shards).cast("int")).repartition(
+    sharded = rows.withColumn("__u", u).withColumn("__shard", F.floor(F.col("__u") * n_shards).cast("int")).repartitionById(
         n_shards, "__shard").sortWithinPartitions("__shard", "__u", key)
     from tessera.session import checkpoint_root
 

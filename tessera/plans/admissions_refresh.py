@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scores import ENTRANCE_COLUMNS, MARK_COLUMNS
-from tessera.operators.clean import column_means, distinct_records
+from tessera.operators.clean import column_means
 from tessera.plans.admissions import fill_applicant_gaps, score_applicants
 from tessera.session import path_exists
 
@@ -36,6 +36,14 @@ def _delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def latest_versions(arrivals: DataFrame) -> DataFrame:
+    """One row per record, with its fingerprint ``row_hash``. Of several versions of a record, the one with
+    the most filled values stays; between equally filled ones the fingerprint decides, so that reruns agree."""
+    filled = sum((F.col(c).isNotNull().cast("int") for c in arrivals.columns), F.lit(0))
+    rows = arrivals.withColumn("row_hash", F.xxhash64(*arrivals.columns))
+    return rows.groupBy("stt").agg(F.max_by(F.struct(*rows.columns), F.struct(filled, "row_hash")).alias("row")).select("row.*")
+
+
 def refresh_scored_table(spark: SparkSession, arrivals: DataFrame, table: str, refresh_id: str) -> DataFrame:
     """Merge ``arrivals`` (applicant records) into the scored table at ``table`` and
     return the table. ``refresh_id`` names this batch of arrivals; a batch that was
@@ -45,10 +53,7 @@ def refresh_scored_table(spark: SparkSession, arrivals: DataFrame, table: str, r
     finished = f"{table}/finished/{refresh_id}"
     if path_exists(spark, f"{finished}/_SUCCESS"):
         return spark.read.parquet(data)
-    input_cols = arrivals.columns
-    arrivals = distinct_records(arrivals, "stt")
-    arrivals = arrivals.withColumn("row_hash", F.xxhash64(*[F.col(c) for c in input_cols])).withColumn(
-        BLOCK, F.floor(F.col("stt") / F.lit(BLOCK_SIZE)).cast("long"))
+    arrivals = latest_versions(arrivals).withColumn(BLOCK, F.floor(F.col("stt") / F.lit(BLOCK_SIZE)).cast("long"))
     if not path_exists(spark, f"{means_path}/_SUCCESS"):
         means = column_means(arrivals, FILL_COLUMNS)
         spark.createDataFrame([(c, means[c]) for c in FILL_COLUMNS], "column_name string, mean double") \

@@ -43,6 +43,12 @@ def review_terms(df: DataFrame) -> DataFrame:
                      .alias("term"))
 
 
+def stored_terms(df: DataFrame) -> DataFrame:
+    """The same terms, written once for jobs that read them several times."""
+    checkpoint_root(df.sparkSession)
+    return review_terms(df).checkpoint()
+
+
 def review_presence_features(spark: SparkSession, root: str) -> DataFrame:
     return review_terms(reviews(spark, root))
 
@@ -113,7 +119,7 @@ def score_presence(terms: DataFrame, priors: DataFrame, model: DataFrame, key: s
 def train_sentiment(spark: SparkSession, root: str, model_dir: str | None = None):
     """Split reviews, fit on the training part, store the model, predict all."""
     df = reviews(spark, root).withColumn("split", split_label("review_id", SPLIT_SEED, TEST_FRACTION))
-    terms = review_terms(df)
+    terms = stored_terms(df)
     vocabulary = terms.select("term").distinct()
     train = df.where(F.col("split") == "train").select("review_id", "category")
     priors, model = fit_presence_model(train, terms.join(train.select("review_id"), "review_id"), vocabulary)
@@ -134,7 +140,7 @@ def review_sentiment_training(spark: SparkSession, root: str) -> DataFrame:
 def _model_on_all(spark: SparkSession, root: str, model_dir: str | None = None):
     """The classifier counted over every review, stored and read back."""
     df = reviews(spark, root)
-    terms = review_terms(df)
+    terms = stored_terms(df)
     priors, model = fit_presence_model(df.select("review_id", "category"), terms, terms.select("term").distinct())
     model_dir = model_dir or output_path(spark, "review_sentiment_model_all", root)
     model.write.mode("overwrite").parquet(f"{model_dir}/terms")

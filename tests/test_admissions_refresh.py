@@ -15,3 +15,10 @@ def test_a_finished_batch_does_not_undo_a_later_one(spark, odd, tmp_path, monkey
     for batch, name in ((first, "a"), (changed, "b"), (first, "a")):
         out = admissions_refresh.refresh_scored_table(spark, batch, table, name)
     assert out.where(F.col("stt") == stt).first()["dh1"] == 9.75 and out.count() == 20
+
+
+def test_the_fullest_version_of_a_record_stays(spark):
+    rows = spark.createDataFrame([(1, 5.0, None), (1, 4.0, 7.0), (1, None, None), (2, None, None), (2, None, None)], "stt long, t1 double, dh1 double")
+    for order in ("t1", "dh1"):
+        kept = admissions_refresh.latest_versions(rows.orderBy(order)).drop("row_hash").collect()
+        assert sorted(map(tuple, kept)) == [(1, 4.0, 7.0), (2, None, None)]

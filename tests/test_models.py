@@ -7,9 +7,11 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tessera.functions.text import ENGLISH_STOP_WORDS
 from tessera.operators.network import Architecture, Optimizer
+from tessera.operators.training import shard_count
 from tessera.plans import admissions_models as AM
 from tessera.plans import cars, digits, reviews, tobacco
 from tests.conftest import data_root
@@ -203,3 +205,36 @@ def test_multi_shard_training_repeats(spark, root):
         runs.append(train_data_parallel(shards, cars._zxy, cars.ARCH, cars.OPTIMIZER, 2, 20, 1))
     assert np.array_equal(runs[0].params, runs[1].params)
     assert runs[0].history[1]["loss"] < runs[0].history[0]["loss"]
+
+
+def test_every_shard_trains_in_a_task_of_its_own(spark):
+    from tessera.operators.training import prepare_shards
+
+    shards = prepare_shards(spark.range(4000), "id", 8, 3)
+    held = [{r["__shard"] for r in part} for part in shards.select("__shard").rdd.glom().collect()]
+    assert held == [{i} for i in range(8)]
+
+
+def _enlarged(spark, table, key, copies, alter, folder):
+    """The table with ``copies`` slightly altered versions of every row, stored under ``folder``."""
+    rows = spark.read.parquet(f"{data_root('sf0.1')}/{table}.parquet").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    rows.withColumn(key, F.col(key) * copies + F.col("copy")).withColumns(alter).drop("copy").repartition(8).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+def test_digit_network_learns_in_several_tasks(spark, tmp_path):
+    """Images shifted down by none to two rows: enough for two shards."""
+    shifted = F.expr("concat(slice(pixels, 29 - copy % 3, copy % 3), slice(pixels, 1, 28 - copy % 3))")
+    root = _enlarged(spark, "digit_images", "image_id", 12, {"pixels": shifted}, tmp_path)
+    trained = spark.read.parquet(f"{root}/digit_images.parquet").where("split = 'train'").count()
+    assert shard_count(trained, digits.MIN_ROWS_PER_SHARD) >= 2
+    assert digits.digit_classifier_training(spark, root).where("epoch = 5").first()["test_accuracy"] > 0.5
+
+
+def test_car_network_learns_in_several_tasks(spark, tmp_path):
+    """Every advert three times with a slightly different odometer: three shards."""
+    root = _enlarged(spark, "car_listings", "listing_id", 3, {"km": F.col("km") + F.col("copy").cast("int")}, tmp_path)
+    got = cars.car_price_network(spark, root).toPandas()
+    assert len(got) * 4 / cars.MIN_ROWS_PER_SHARD > 2
+    off = ((got["price"] - got["predicted"]) ** 2).sum() / ((got["price"] - got["price"].mean()) ** 2).sum()
+    assert 1 - off >= 0.7
