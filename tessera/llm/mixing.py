@@ -8,7 +8,8 @@ neither their sum nor their token total, until each reaches 0 or 1.
 
 The flight runs in random groups of bounded size. Each group leaves at most two
 documents undecided, which meet again in the next, much smaller level; the last
-two of a source are settled by the landing. A source holding any share of the
+two of a source are settled by the landing, which then takes or leaves single
+documents while that brings the token total nearer to its target. A source holding any share of the
 rows is thus spread over many tasks.
 
 Null text counts as no tokens, and a null source is a source of its own. Repeated
@@ -60,12 +61,24 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     )
 
 
+def close_gap(taken: np.ndarray, size: np.ndarray, free: np.ndarray, wanted: float) -> np.ndarray:
+    """Take or leave one of the ``free`` documents at a time, as long as that brings the token total nearer to ``wanted``."""
+    while True:
+        gap = wanted - taken @ size
+        left = np.where(free, np.abs(gap - np.where(taken == 1, -size, size)), np.inf)
+        k = int(np.argmin(left))
+        if left[k] > abs(gap) - 1e-6:
+            return taken
+        taken[k] = 1 - taken[k]
+
+
 def fly(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, land: bool) -> np.ndarray:
     """Move chances to 0 or 1, keeping their sum and the token total.
 
-    At most two stay in between; ``land`` settles those too, keeping the sum as far as it can.
+    At most two stay in between; ``land`` settles those too, and then closes what gap this leaves in the token total.
     """
     chance, size = chance.astype(float), size.astype(float)
+    wanted, free = chance @ size, (chance > 0) & (chance < 1)
     window: list[int] = []
     draws = rng.random(len(chance) + 4)
 
@@ -91,6 +104,12 @@ def fly(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, land: bo
             window = [k for k in window if 0 < chance[k] < 1]
         for k in window:
             chance[k] = float(draws[-2] < chance[k])
+        if free.any():
+            # One document may be as large as many others: the nearest total with it, or without it.
+            other = chance.copy()
+            largest = int(np.argmax(np.where(free, size, -1)))
+            other[largest], free[largest] = 1 - other[largest], False
+            chance = min((close_gap(c, size, free, wanted) for c in (chance, other)), key=lambda c: abs(wanted - c @ size))
     return chance
 
 

@@ -207,3 +207,14 @@ def test_quality_on_held_out_documents(spark):
     judged = quality.judge_documents(table, labels.where("xxhash64(doc_id) % 4 <> 0"))
     held = judged.join(labels.where("xxhash64(doc_id) % 4 = 0"), "doc_id").select("clean", "kept").toPandas()
     assert held[held["clean"]]["kept"].mean() > 0.98 and held[~held["clean"]]["kept"].mean() < 0.1
+
+
+def test_small_sources_come_near_their_token_total():
+    """Ten documents of very different sizes, one of them holding most of the words."""
+    for seed in range(50):
+        rng = np.random.default_rng(seed)
+        size = np.append(rng.integers(100, 900, 9), 5000)
+        chance = rng.uniform(0.2, 0.8, 10)
+        taken = mixing.fly(chance, size, rng, True)
+        reachable = [abs(sum(s for i, s in enumerate(size) if k >> i & 1) - chance @ size) for k in range(1024)]
+        assert set(taken) <= {0.0, 1.0} and abs(taken @ size - chance @ size) <= max(450, min(reachable))
